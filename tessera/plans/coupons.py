@@ -513,3 +513,37 @@ WHERE c.positives > 0 AND c.negatives > 0""")
 MERCHANT_REACH_EXACT_SQL = ("WITH " + VALID_COUPON_LOG_SQL + """
 SELECT merchant_id, count(*) AS rows, count(DISTINCT user_id) AS users_exact
 FROM valid GROUP BY merchant_id""")
+
+
+# --------------------------------------------------------------------------- incremental
+
+def coupon_user_feature_upsert(spark: SparkSession, base_dir: str,
+                               state_dir: str | None = None) -> DataFrame:
+    """Keep the per-user feature table current by merging daily batches.
+
+    Valid log rows are batched by the calendar day of ``ingest_ts``.  The days
+    are merged in three runs: the first half, the second half, and a rerun of
+    the last day of the first half, which must leave the table unchanged.
+    """
+    from tessera.operators.coupon_state import UserFeatureTable
+
+    state_dir = state_dir or work_path(spark, "user_feature_table")
+    log = coupon_log(spark, base_dir).withColumn("batch_day", F.to_date("ingest_ts"))
+    days = sorted(r["batch_day"] for r in log.select("batch_day").distinct().collect())
+    table = UserFeatureTable(spark, state_dir)
+    if not days:
+        return user_features(log.limit(0))
+    half = days[: max(1, len(days) // 2)]
+    rest = days[len(half):]
+    table.merge(log.where(F.col("batch_day").isin(half)))
+    if rest:
+        table.merge(log.where(F.col("batch_day").isin(rest)))
+    table.merge(log.where(F.col("batch_day") == half[-1]))
+    return table.current()
+
+
+USER_FEATURES_ALL_ROWS_SQL = ("WITH " + VALID_COUPON_LOG_SQL + ","
+                              + _USER_FEATURES_BODY.format(src="valid") + """
+SELECT user_id, u_coupon_count, u_buy_count, u_buy_with_coupon, u_merchant_count, u_min_distance,
+       u_max_distance, u_mean_distance, u_median_distance, u_use_coupon_rate, u_buy_with_coupon_rate
+FROM user_features""")

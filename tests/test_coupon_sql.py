@@ -34,3 +34,8 @@ def test_matches_sql_on_small_tables(spark, small_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_tables(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_upsert_equals_features_over_all_rows(spark, odd_dir):
+    assert_same(C.coupon_user_feature_upsert(spark, odd_dir), odd_dir,
+                C.USER_FEATURES_ALL_ROWS_SQL)
