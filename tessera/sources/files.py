@@ -43,8 +43,22 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str,
     return df
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
+ROWS_PER_PARTITION = 1_000_000
+
+
+def materialize(df: DataFrame, path: str, rows_per_partition: int | None = None) -> DataFrame:
     """Write a table to Parquet and continue from the written copy; this cuts
-    the lineage so a lost executor recomputes from the file, not the source."""
+    the lineage so a lost executor recomputes from the file, not the source.
+
+    With ``rows_per_partition`` the copy is re-read in partitions of about that
+    many rows, which suits iterative fits: a small table runs as few tasks per
+    iteration, a large one keeps proportional parallelism.
+    """
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    out = df.sparkSession.read.parquet(path)
+    if rows_per_partition:
+        n = out.count()
+        parts = max(1, -(-n // rows_per_partition))
+        if parts < out.rdd.getNumPartitions():
+            out = out.coalesce(parts)
+    return out
