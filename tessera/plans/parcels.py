@@ -158,3 +158,68 @@ SELECT zonecode, count(quantity) AS n, min(quantity) AS min, max(quantity) AS ma
        avg(quantity) AS mean, CAST(median(quantity) AS DOUBLE) AS median,
        stddev_samp(quantity) AS std
 FROM typed WHERE quantity IS NOT NULL GROUP BY zonecode"""
+
+
+# --------------------------------------------------------------------------- regression
+
+HOLDOUT_START = "2015-07-01"
+LAGS = 7
+
+
+def next_day_rows(series: DataFrame) -> DataFrame:
+    """Per zone and day d: label = quantity on d + 1; features = quantities of
+    d, d - 1, ..., d - 6, weekday and day of year of d + 1.  Rows without a
+    full week of history or without a next day are left out."""
+    w = Window.partitionBy("zonecode").orderBy("day")
+    lags = {f"lag_{k}": F.lag("quantity", k).over(w).cast("double") for k in range(LAGS)}
+    out = series.select(
+        "zonecode", F.date_add("day", 1).alias("target_day"),
+        F.lead("quantity", 1).over(w).cast("double").alias("label"),
+        *[v.alias(k) for k, v in lags.items()])
+    out = out.withColumns({"weekday": (F.weekday("target_day") + 1).cast("double"),
+                           "day_of_year": F.dayofyear("target_day").cast("double")})
+    return out.dropna()
+
+
+def parcel_volume_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next-day volume per zone by least squares, ridge, lasso, forest and
+    boosted trees, trained before 2015-07-01 and compared after it."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.regression import (GBTRegressor, LinearRegression,
+                                       RandomForestRegressor)
+
+    from tessera.operators.metrics import regression_metrics
+    from tessera.operators.models import assembler
+    from tessera.sources.files import ROWS_PER_PARTITION, materialize
+
+    rows = next_day_rows(parcel_daily_series(spark, base_dir))
+    train_cond = F.col("target_day") < F.lit(HOLDOUT_START).cast("date")
+    zone_mean = rows.where(train_cond).groupBy("zonecode").agg(
+        F.avg("label").alias("zone_mean"))
+    rows = rows.join(zone_mean, "zonecode").withColumn(
+        "part", F.when(train_cond, "train").otherwise("test"))
+    rows = materialize(rows, work_path(spark, "parcel_regression_rows"), ROWS_PER_PARTITION)
+    train = rows.where(F.col("part") == "train")
+    test = rows.where(F.col("part") == "test")
+    feats = [f"lag_{k}" for k in range(LAGS)] + ["weekday", "day_of_year", "zone_mean"]
+    stats = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("label").alias("sd"),
+                      F.avg("label").alias("mean")).first()
+    n, sd = stats["n"], stats["sd"] or 1.0
+    models = {
+        "least_squares": LinearRegression(regParam=0.0),
+        # Penalty alpha on the summed squared error, in Spark's per-row scale.
+        "ridge": LinearRegression(regParam=1.0 * sd / n, elasticNetParam=0.0,
+                                  standardization=False),
+        "lasso": LinearRegression(regParam=1.0, elasticNetParam=1.0, standardization=False),
+        "random_forest": RandomForestRegressor(numTrees=100, maxDepth=8, seed=7),
+        "boosted_trees": GBTRegressor(maxDepth=5, maxIter=50, stepSize=0.1, seed=7),
+    }
+    out = []
+    for name, est in models.items():
+        model = Pipeline(stages=[assembler(feats), est]).fit(train)
+        m = regression_metrics(model.transform(test), "label", "prediction").first()
+        out.append((name, m["mse"], m["mae"], m["r2"]))
+    base = regression_metrics(test.withColumn("prediction", F.lit(stats["mean"])),
+                              "label", "prediction").first()
+    out.append(("training_mean", base["mse"], base["mae"], base["r2"]))
+    return spark.createDataFrame(out, "model string, mse double, mae double, r2 double")
