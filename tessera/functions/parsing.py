@@ -12,9 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHOLE = r"^[0-9]+$"
+# Digit counts that always fit the target type, so guarded casts never fail
+# (a failing cast is slow: it raises and catches an exception per value).
+_FITS = {"int": 9, "bigint": 18}
 YYYYMMDD = r"^[0-9]{8}$"
 ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-RATIO_SPEC = r"^([0-9]+):([0-9]+)$"
+RATIO_SPEC = r"^([0-9]{1,9}):([0-9]{1,9})$"
 DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
@@ -22,9 +25,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space trimmed from raw text fields: space, tab, line feed, carriage
+# return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(c) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (no regular expression)."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
+
+
+def drop_point_zero(t: Column) -> Column:
+    """Drop one trailing ``.0``."""
+    return F.when(t.endswith(".0"), F.substring(t, F.lit(1), F.length(t) - 2)).otherwise(t)
 
 
 def clean_token(c) -> Column:
@@ -32,18 +45,20 @@ def clean_token(c) -> Column:
     trailing ``.0`` is dropped."""
     t = strip_ws(c)
     t = F.when((t == "") | (F.lower(t) == "null"), F.lit(None).cast("string")).otherwise(t)
-    return F.regexp_replace(t, r"\.0$", "")
+    return drop_point_zero(t)
 
 
 def parse_whole(token: Column, lo: int | None = None, hi: int | None = None,
                 dtype: str = "bigint") -> Column:
     """Whole number in the range, else null."""
-    value = F.when(token.rlike(WHOLE), token.try_cast(dtype))
+    digits = _FITS.get(dtype, 18)
+    ok = token.rlike(rf"^[0-9]{{1,{digits}}}$")
+    value = F.when(ok, token.cast(dtype))
     if lo is not None:
-        value = F.when(value >= lo, value)
+        ok = ok & (value >= lo)
     if hi is not None:
-        value = F.when(value <= hi, value)
-    return value
+        ok = ok & (value <= hi)
+    return F.when(ok, value)
 
 
 def parse_yyyymmdd(token: Column) -> Column:
@@ -59,10 +74,11 @@ def parse_iso_day(text) -> Column:
 
 def discount_is_valid(spec: Column) -> Column:
     """``N:M`` with whole N > 0 and 0 <= M <= N, or a decimal in (0, 1]."""
-    n = F.regexp_extract(spec, RATIO_SPEC, 1).try_cast("int")
-    m = F.regexp_extract(spec, RATIO_SPEC, 2).try_cast("int")
-    ratio_ok = spec.rlike(RATIO_SPEC) & (n > 0) & (m >= 0) & (m <= n)
-    value = F.when(spec.rlike(DECIMAL), spec.try_cast("double"))
+    is_ratio = spec.rlike(RATIO_SPEC)
+    n = F.when(is_ratio, F.regexp_extract(spec, RATIO_SPEC, 1).cast("int"))
+    m = F.when(is_ratio, F.regexp_extract(spec, RATIO_SPEC, 2).cast("int"))
+    ratio_ok = is_ratio & (n > 0) & (m >= 0) & (m <= n)
+    value = F.when(spec.rlike(DECIMAL), spec.cast("double"))
     decimal_ok = (value > 0) & (value <= 1)
     return F.coalesce(ratio_ok, F.lit(False)) | F.coalesce(decimal_ok, F.lit(False))
 
@@ -75,9 +91,9 @@ def discount_columns(spec: Column) -> dict[str, Column]:
     Savings and thresholds are 0 unless the text is ``N:M``.
     """
     is_ratio = spec.rlike(RATIO_SPEC)
-    n = F.regexp_extract(spec, RATIO_SPEC, 1).try_cast("int")
-    m = F.regexp_extract(spec, RATIO_SPEC, 2).try_cast("int")
-    decimal = F.when(spec.rlike(DECIMAL), spec.try_cast("double"))
+    n = F.when(is_ratio, F.regexp_extract(spec, RATIO_SPEC, 1).cast("int"))
+    m = F.when(is_ratio, F.regexp_extract(spec, RATIO_SPEC, 2).cast("int"))
+    decimal = F.when(spec.rlike(DECIMAL), spec.cast("double"))
     return {
         "discount_rate": F.when(spec.isNull(), F.lit(1.0))
                           .when(is_ratio, F.lit(1.0) - m.cast("double") / n.cast("double"))

@@ -130,16 +130,26 @@ def _distance_stats(prefix: str) -> list[Column]:
 
 
 def user_features(history: DataFrame) -> DataFrame:
-    """Ten history features per user, in one aggregate."""
+    """Ten history features per user.
+
+    Counts and distance statistics come from one aggregate; the distinct
+    merchants bought from come from a second one over distinct (user,
+    merchant) pairs, joined back on the user key.  Keeping the distinct count
+    out of the main aggregate avoids Spark's row expansion for distinct
+    aggregates.
+    """
     agg = history.groupBy("user_id").agg(
         F.count_if(_received()).alias("u_coupon_count"),
         F.count_if(_used()).alias("u_buy_count"),
         F.count_if(_received() & _used()).alias("u_buy_with_coupon"),
-        F.count_distinct(F.when(_used(), F.col("merchant_id"))).alias("u_merchant_count"),
         *_distance_stats("u"),
     )
+    merchants = (history.where(_used()).select("user_id", "merchant_id").distinct()
+                 .groupBy("user_id").agg(F.count(F.lit(1)).alias("u_merchant_count")))
+    agg = agg.join(merchants, "user_id", "left")
     return agg.select(
-        "user_id", "u_coupon_count", "u_buy_count", "u_buy_with_coupon", "u_merchant_count",
+        "user_id", "u_coupon_count", "u_buy_count", "u_buy_with_coupon",
+        F.coalesce("u_merchant_count", F.lit(0)).cast("bigint").alias("u_merchant_count"),
         "u_min_distance", "u_max_distance", "u_mean_distance", "u_median_distance",
         safe_ratio("u_buy_with_coupon", "u_coupon_count").alias("u_use_coupon_rate"),
         safe_ratio("u_buy_with_coupon", "u_buy_count").alias("u_buy_with_coupon_rate"),

@@ -7,8 +7,8 @@ wide table costs one scan; results are small and long-form
 
 from __future__ import annotations
 
-from itertools import product
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,37 +79,49 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
                          F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
 
 
+def _pair_sums(batches, cols):
+    """Per Arrow batch: pairwise-complete counts and sums for every column pair,
+    from four matrix products over the presence mask and the zero-filled values."""
+    k = len(cols)
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        x = pdf[cols].to_numpy(dtype=float, na_value=np.nan)
+        m = (~np.isnan(x)).astype(float)
+        x0 = np.nan_to_num(x, nan=0.0)
+        n = m.T @ m                    # rows where both are present
+        sa = x0.T @ m                  # sum of a where b is present
+        saa = (x0 * x0).T @ m          # sum of a^2 where b is present
+        sab = x0.T @ x0                # sum of a*b (missing contributes 0)
+        i, j = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
+        yield pd.DataFrame({"i": i.ravel(), "j": j.ravel(), "n": n.ravel(), "sa": sa.ravel(),
+                            "sb": sa.T.ravel(), "saa": saa.ravel(), "sbb": saa.T.ravel(),
+                            "sab": sab.ravel()})
+
+
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are present.
 
-    One aggregate computes the pairwise-complete sums for all pairs; the
-    coefficient is null when fewer than two rows remain or a column is
-    constant over them.
+    Each partition reduces its rows to pairwise-complete sums for all pairs
+    with numpy (a k-by-k table, whatever the row count); Spark adds the
+    partitions' tables.  The coefficient is null when fewer than two rows
+    remain or a column is constant over them.
     """
-    aggs = []
-    pairs = [(a, b) for a, b in product(cols, cols) if cols.index(a) <= cols.index(b)]
-    for a, b in pairs:
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        xa, ya = F.when(both, x), F.when(both, y)
-        k = f"{a}__{b}"
-        aggs += [F.count_if(both).alias(f"n_{k}"), F.sum(xa).alias(f"sx_{k}"),
-                 F.sum(ya).alias(f"sy_{k}"), F.sum(xa * ya).alias(f"sxy_{k}"),
-                 F.sum(xa * xa).alias(f"sxx_{k}"), F.sum(ya * ya).alias(f"syy_{k}")]
-    wide = df.agg(*aggs)
-    rows = []
-    for a, b in pairs:
-        k = f"{a}__{b}"
-        n = F.col(f"n_{k}").cast("double")
-        cxy = F.col(f"sxy_{k}") - F.col(f"sx_{k}") * F.col(f"sy_{k}") / n
-        cxx = F.col(f"sxx_{k}") - F.col(f"sx_{k}") * F.col(f"sx_{k}") / n
-        cyy = F.col(f"syy_{k}") - F.col(f"sy_{k}") * F.col(f"sy_{k}") / n
-        corr = F.when((F.col(f"n_{k}") >= 2) & (cxx > 0) & (cyy > 0),
-                      F.least(F.greatest(cxy / F.sqrt(cxx * cyy), F.lit(-1.0)), F.lit(1.0)))
-        for first, second in {(a, b), (b, a)}:
-            rows.append(F.struct(F.lit(first).alias("col_a"), F.lit(second).alias("col_b"),
-                                 F.col(f"n_{k}").alias("n"), corr.alias("corr")))
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    src = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    schema = ("i int, j int, n double, sa double, sb double, saa double, sbb double, "
+              "sab double")
+    sums = src.mapInPandas(lambda it: _pair_sums(it, cols), schema).groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
+    n = F.col("n")
+    cxy = F.col("sab") - F.col("sa") * F.col("sb") / n
+    cxx = F.col("saa") - F.col("sa") * F.col("sa") / n
+    cyy = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    corr = F.when((n >= 2) & (cxx > 0) & (cyy > 0),
+                  F.least(F.greatest(cxy / F.sqrt(cxx * cyy), F.lit(-1.0)), F.lit(1.0)))
+    names = F.array(*[F.lit(c) for c in cols])
+    return sums.select(F.element_at(names, F.col("i") + 1).alias("col_a"),
+                       F.element_at(names, F.col("j") + 1).alias("col_b"),
+                       n.cast("bigint").alias("n"), corr.alias("corr"))
 
 
 def value_counts(df: DataFrame, col: str, name: str | None = None) -> DataFrame:

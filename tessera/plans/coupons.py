@@ -22,10 +22,11 @@ from tessera.operators.coupon_features import (history_rows, merchant_features,
 from tessera.operators.metrics import grouped_auc
 from tessera.session import table_path, work_path
 from tessera.sources.coupons import (CANONICAL_LOG_COLUMNS, CANONICAL_OFFER_COLUMNS,
-                                     coupon_quarantine, parse_coupon_rows, read_raw_coupon_log,
+                                     coupon_quarantine, keep_where, parse_coupon_rows,
+                                     read_raw_coupon_log,
                                      read_raw_offers, valid_coupon_log, valid_offers,
                                      with_stable_row_id)
-from tessera.sources.files import read_json_lines, write_json_lines
+from tessera.sources.files import materialize, read_json_lines, write_json_lines
 
 CUTOFF = "2016-05-16"
 TARGET_END = "2016-06-15"
@@ -36,6 +37,13 @@ def coupon_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid_coupon_log(read_raw_coupon_log(spark, table_path(base_dir, "coupon_log")))
 
 
+def shared_coupon_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The valid log written once to the shared folder, for jobs that read it
+    in several branches (history, target, each feature table): the raw text is
+    parsed and validated once instead of once per branch."""
+    return materialize(coupon_log(spark, base_dir), work_path(spark, "coupon_log_valid"))
+
+
 def coupon_offers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid rows of the raw offers to score, typed; repeated rows kept."""
     return valid_offers(read_raw_offers(spark, table_path(base_dir, "coupon_offers")))
@@ -54,10 +62,10 @@ def coupon_log_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
     raw = read_raw_coupon_log(spark, table_path(base_dir, "coupon_log"))
     raw = with_stable_row_id(spark, raw)
     parsed = parse_coupon_rows(raw, has_use_date=True)
-    (parsed.where(F.col("reason").isNotNull())
+    (keep_where(parsed, F.col("reason").isNotNull())
            .select(*[c for c in raw.columns], "reason")
            .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
-    canonical = parsed.where(F.col("reason").isNull()).select(
+    canonical = keep_where(parsed, F.col("reason").isNull()).select(
         "user_id", "merchant_id", F.col("__coupon_id").alias("coupon_id"),
         F.col("__discount_spec").alias("discount_spec"), F.col("__distance").alias("distance"),
         F.col("__date_received").alias("date_received"),
@@ -141,7 +149,7 @@ def coupon_daily_redemption(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def coupon_purchase_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Purchases per user and per merchant, stacked as ``(level, id, purchases)``."""
-    bought = coupon_log(spark, base_dir).where(F.col("date_used").isNotNull())
+    bought = shared_coupon_log(spark, base_dir).where(F.col("date_used").isNotNull())
     users = bought.groupBy(F.col("user_id").alias("id")).agg(
         F.count(F.lit(1)).alias("purchases")).select(F.lit("user").alias("level"), "id",
                                                        "purchases")
@@ -161,7 +169,7 @@ def coupon_history_target_split(spark: SparkSession, base_dir: str, cutoff: str
 
 def coupon_user_features(spark: SparkSession, base_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """Ten history features per user from rows known before the cutoff."""
-    return user_features(history_rows(coupon_log(spark, base_dir), cutoff))
+    return user_features(history_rows(shared_coupon_log(spark, base_dir), cutoff))
 
 
 def coupon_merchant_features(spark: SparkSession, base_dir: str,
@@ -178,13 +186,13 @@ def coupon_pair_features(spark: SparkSession, base_dir: str, cutoff: str = CUTOF
 def coupon_training_rows(spark: SparkSession, base_dir: str, cutoff: str = CUTOFF,
                          end: str = TARGET_END) -> DataFrame:
     """Target-window rows with label and the 40 predictors from history."""
-    return training_rows(coupon_log(spark, base_dir), cutoff, end)
+    return training_rows(shared_coupon_log(spark, base_dir), cutoff, end)
 
 
 def coupon_unseen_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users and merchants among the offers that never occur in the log."""
-    log = coupon_log(spark, base_dir)
-    offers = coupon_offers(spark, base_dir)
+    log = shared_coupon_log(spark, base_dir)
+    offers = materialize(coupon_offers(spark, base_dir), work_path(spark, "coupon_offers_valid"))
     parts = []
     for kind, key in (("user", "user_id"), ("merchant", "merchant_id")):
         counts = offers.groupBy(F.col(key).alias("id")).agg(F.count(F.lit(1)).alias("offer_rows"))
@@ -215,7 +223,8 @@ def coupon_merchant_reach_approx(spark: SparkSession, base_dir: str,
     whose estimate is small are recounted exactly from their own rows, which
     removes the sketch's collision error where it matters most.
     """
-    log = coupon_log(spark, base_dir).select("merchant_id", "user_id")
+    log = materialize(coupon_log(spark, base_dir).select("merchant_id", "user_id"),
+                      work_path(spark, "coupon_merchant_users"))
     approx = log.groupBy("merchant_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("user_id", rsd).alias("__approx"))
@@ -263,7 +272,8 @@ __all__ = [name for name in dir() if name.startswith("coupon_")] + [
 # as views under their own names.  The tests run it beside the Spark jobs.
 
 def _token_sql(c: str) -> str:
-    trimmed = rf"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+    # Trim space, tab, line feed, carriage return, form feed and vertical tab.
+    trimmed = f"trim({c}, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
     return (f"(CASE WHEN lower({trimmed}) IN ('', 'null') THEN NULL "
             rf"ELSE regexp_replace({trimmed}, '\.0$', '') END)")
 

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.parsing import (clean_token, discount_is_valid, parse_whole,
-                                       parse_yyyymmdd)
+from tessera.functions.parsing import (discount_is_valid, drop_point_zero, parse_whole,
+                                       parse_yyyymmdd, strip_ws)
 
 RAW_LOG_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
@@ -50,35 +50,55 @@ def read_raw_offers(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_OFFER_SCHEMA).parquet(path)
 
 
-def _field_checks(raw: DataFrame, has_use_date: bool) -> tuple[dict[str, Column], list[Column]]:
-    coupon_tok = clean_token("coupon_id")
-    discount_tok = clean_token("discount_rate")
-    distance_tok = clean_token("distance")
-    received_tok = clean_token("date_received")
+_RAW_TEXT = {"coupon_id": "__c", "discount_rate": "__d", "distance": "__s",
+             "date_received": "__r", "date": "__u"}
+
+
+def _tokens(raw: DataFrame, has_use_date: bool) -> DataFrame:
+    """Each raw text field cleaned once, in projections of their own, so later
+    expressions refer to the cleaned value instead of repeating the cleaning."""
+    fields = [f for f in _RAW_TEXT if has_use_date or f != "date"]
+    trimmed = raw.select("*", *[strip_ws(f).alias(f"{_RAW_TEXT[f]}_trim") for f in fields])
+    return trimmed.select("*", *[
+        drop_point_zero(
+            F.when(F.lower(F.col(f"{_RAW_TEXT[f]}_trim")).isin("", "null"),
+                   F.lit(None).cast("string")).otherwise(F.col(f"{_RAW_TEXT[f]}_trim"))
+        ).alias(f"{_RAW_TEXT[f]}_tok")
+        for f in fields])
+
+
+def _field_checks(has_use_date: bool) -> tuple[dict[str, Column], list[Column]]:
+    coupon_tok, discount_tok = F.col("__c_tok"), F.col("__d_tok")
+    distance_tok, received_tok = F.col("__s_tok"), F.col("__r_tok")
     parsed = {
         "coupon_id": parse_whole(coupon_tok, dtype="bigint"),
         "discount_spec": discount_tok,
         "distance": parse_whole(distance_tok, 0, 10, dtype="int"),
         "date_received": parse_yyyymmdd(received_tok),
     }
+    if has_use_date:
+        parsed["date_used"] = parse_yyyymmdd(F.col("__u_tok"))
+    return parsed, []
+
+
+def _reasons(has_use_date: bool) -> list[Column]:
+    c_tok, d_tok, s_tok, r_tok = (F.col("__c_tok"), F.col("__d_tok"), F.col("__s_tok"),
+                                  F.col("__r_tok"))
     reasons = [
-        F.when(coupon_tok.isNotNull() & parsed["coupon_id"].isNull(), F.lit("bad coupon_id")),
-        F.when(discount_tok.isNotNull() & ~discount_is_valid(discount_tok), F.lit("bad discount")),
-        F.when(distance_tok.isNotNull() & parsed["distance"].isNull(), F.lit("bad distance")),
-        F.when(received_tok.isNotNull() & parsed["date_received"].isNull(),
+        F.when(c_tok.isNotNull() & F.col("__coupon_id").isNull(), F.lit("bad coupon_id")),
+        F.when(d_tok.isNotNull() & ~discount_is_valid(d_tok), F.lit("bad discount")),
+        F.when(s_tok.isNotNull() & F.col("__distance").isNull(), F.lit("bad distance")),
+        F.when(r_tok.isNotNull() & F.col("__date_received").isNull(),
                F.lit("bad date_received")),
     ]
     if has_use_date:
-        used_tok = clean_token("date")
-        parsed["date_used"] = parse_yyyymmdd(used_tok)
-        reasons.append(F.when(used_tok.isNotNull() & parsed["date_used"].isNull(),
+        reasons.append(F.when(F.col("__u_tok").isNotNull() & F.col("__date_used").isNull(),
                               F.lit("bad date")))
     reasons += [
-        F.when(coupon_tok.isNotNull() & discount_tok.isNull(), F.lit("coupon without discount")),
-        F.when(coupon_tok.isNotNull() & received_tok.isNull(),
-               F.lit("coupon without date_received")),
+        F.when(c_tok.isNotNull() & d_tok.isNull(), F.lit("coupon without discount")),
+        F.when(c_tok.isNotNull() & r_tok.isNull(), F.lit("coupon without date_received")),
     ]
-    return parsed, reasons
+    return reasons
 
 
 def parse_coupon_rows(raw: DataFrame, has_use_date: bool = True) -> DataFrame:
@@ -88,14 +108,32 @@ def parse_coupon_rows(raw: DataFrame, has_use_date: bool = True) -> DataFrame:
     ``.0`` is dropped; dates are ``yyyyMMdd``.  A row is invalid when a present
     field fails to parse, or when it has a coupon but no discount or receipt date.
     """
-    parsed, reasons = _field_checks(raw, has_use_date)
-    reason = F.concat_ws("; ", *reasons)
-    out = raw.select(
-        "*",
-        *[v.alias(f"__{k}") for k, v in parsed.items()],
-        F.when(reason != "", reason).alias("reason"),
-    )
-    return out
+    raw_cols = raw.columns
+    tok = _tokens(raw, has_use_date)
+    parsed, _ = _field_checks(has_use_date)
+    typed = tok.select("*", *[v.alias(f"__{k}") for k, v in parsed.items()])
+    reason = F.concat_ws("; ", *_reasons(has_use_date))
+    out = typed.select("*", F.when(reason != "", reason).alias("reason"))
+    helper = [c for c in out.columns if c.endswith("_trim") or c.endswith("_tok")]
+    return out.drop(*helper).select(*raw_cols, *[c for c in out.columns
+                                                 if c.startswith("__") and c not in helper],
+                                    "reason")
+
+
+def keep_where(df: DataFrame, flag: Column) -> DataFrame:
+    """Rows where ``flag`` holds, evaluated once per row in a projection.
+
+    A plain ``where`` on a flag computed by earlier projections is pushed below
+    them with the flag's whole expression substituted in, and filter predicates
+    get no common-subexpression elimination, so every regular expression would
+    run again.  Emitting each row as a zero- or one-element array keeps the
+    verdict in the projection that computed it.
+    """
+    cols = df.columns
+    keep = F.when(flag, F.array(F.struct(*[F.col(c) for c in cols]))).otherwise(
+        F.array().cast(T.ArrayType(T.StructType([df.schema[c] for c in cols]))))
+    return df.select(F.explode(keep).alias("__r")).select(
+        *[F.col(f"__r.{c}").alias(c) for c in cols])
 
 
 def _canonical(parsed: DataFrame, columns: list[str]) -> DataFrame:
@@ -111,20 +149,20 @@ def _canonical(parsed: DataFrame, columns: list[str]) -> DataFrame:
 def valid_coupon_log(raw: DataFrame) -> DataFrame:
     """Valid rows of a raw log in the canonical typed schema; repeats kept."""
     parsed = parse_coupon_rows(raw, has_use_date=True)
-    return _canonical(parsed.where(F.col("reason").isNull()), CANONICAL_LOG_COLUMNS)
+    return _canonical(keep_where(parsed, F.col("reason").isNull()), CANONICAL_LOG_COLUMNS)
 
 
 def valid_offers(raw: DataFrame) -> DataFrame:
     """Valid rows of a raw offers file in the canonical typed schema; repeats kept."""
     parsed = parse_coupon_rows(raw, has_use_date=False)
-    return _canonical(parsed.where(F.col("reason").isNull()), CANONICAL_OFFER_COLUMNS)
+    return _canonical(keep_where(parsed, F.col("reason").isNull()), CANONICAL_OFFER_COLUMNS)
 
 
 def coupon_quarantine(raw: DataFrame, has_use_date: bool = True) -> DataFrame:
     """Invalid rows with their raw text and the reasons they failed."""
     parsed = parse_coupon_rows(raw, has_use_date=has_use_date)
     raw_cols = [c for c in raw.columns if not c.startswith("__")]
-    return parsed.where(F.col("reason").isNotNull()).select(*raw_cols, "reason")
+    return keep_where(parsed, F.col("reason").isNotNull()).select(*raw_cols, "reason")
 
 
 def load_coupon_log(spark: SparkSession, path: str) -> DataFrame:
