@@ -23,8 +23,6 @@ TEST_SHARE = 0.1
 # Attributes compared, in this order; -1 (missing) counts as the training mean.
 KNN_FEATURES = ["item_price_level", "item_sales_level", "item_collected_level",
                 "item_pv_level", "user_star_level", "shop_score_service"]
-# The three attributes gridded for the candidate join.
-GRID_FEATURES = ["item_sales_level", "item_collected_level", "item_pv_level"]
 
 
 def ad_knn_scores(spark: SparkSession, base_dir: str, k: int = NEIGHBOURS) -> DataFrame:
@@ -49,8 +47,7 @@ def ad_knn_scores(spark: SparkSession, base_dir: str, k: int = NEIGHBOURS) -> Da
     used = [c for c in KNN_FEATURES if c in scales]
     filled = rows.select("instance_id", "log_order", "is_trade", "part",
                          *[F.coalesce(F.col(c), F.lit(means[c])).alias(c) for c in used])
-    grid = [c for c in GRID_FEATURES if c in scales] or used[:3]
     scored = nearest_label_mean(
         filled.where(F.col("part") == "train"), filled.where(F.col("part") == "test"),
-        used, "is_trade", ["instance_id", "log_order"], k, grid, scales=scales)
+        used, "is_trade", ["instance_id", "log_order"], k, scales=scales)
     return scored.select("instance_id", F.col("share").cast("double"))
