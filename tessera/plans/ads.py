@@ -184,16 +184,23 @@ def ad_property_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per impression and token of its property list, the token count and the
     token's index in the sorted vocabulary.
 
-    Counting happens inside each row (array functions, no shuffle); only the
+    Counting happens inside each row with no shuffle: the tokens are sorted
+    once and each run of equal tokens gives one (term, count).  Only the
     vocabulary is ordered, by the global-order helper.
     """
     df = raw_impressions(spark, base_dir).select("instance_id", "item_property_list")
     tokens = F.expr(r"regexp_extract_all(lower(item_property_list), '[\\p{L}\\p{N}_]{2,}', 0)")
-    with_tokens = df.select("instance_id", tokens.alias("tokens"))
-    counted = with_tokens.select("instance_id", F.explode(F.transform(
-        F.array_distinct("tokens"),
-        lambda t: F.struct(t.alias("term"),
-                           F.size(F.filter("tokens", lambda u: u == t)).alias("count")))
+    ordered = df.select("instance_id", F.array_sort(tokens).alias("tokens"))
+    n = F.size("tokens")
+    # 1-based positions where a run of equal tokens ends.
+    ends = ordered.select("instance_id", "tokens", F.when(n > 0, F.filter(
+        F.sequence(F.lit(1), n),
+        lambda i: (i == n) | (F.element_at("tokens", i) != F.element_at("tokens", i + 1))))
+        .alias("ends"))
+    counted = ends.select("instance_id", F.explode(F.transform(
+        "ends", lambda e, j: F.struct(
+            F.element_at("tokens", e).alias("term"),
+            (e - F.when(j == 0, F.lit(0)).otherwise(F.element_at("ends", j))).alias("count")))
     ).alias("tc")).select("instance_id", "tc.term", F.col("tc.count").cast("int").alias("count"))
     vocab = global_position(counted.select("term").distinct(), ["term"], name="term_index")
     return counted.join(vocab, "term", "left").select(
