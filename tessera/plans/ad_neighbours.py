@@ -20,6 +20,9 @@ from tessera.sources.files import materialize
 
 NEIGHBOURS = 15
 TEST_SHARE = 0.1
+# First grid cell side in standard deviations.  Measured on the impression log,
+# 0.5 beats 1.0: wider first blocks cost more candidates than the level they save.
+FIRST_CELL = 0.5
 # Attributes compared, in this order; -1 (missing) counts as the training mean.
 KNN_FEATURES = ["item_price_level", "item_sales_level", "item_collected_level",
                 "item_pv_level", "user_star_level", "shop_score_service"]
@@ -49,5 +52,5 @@ def ad_knn_scores(spark: SparkSession, base_dir: str, k: int = NEIGHBOURS) -> Da
                          *[F.coalesce(F.col(c), F.lit(means[c])).alias(c) for c in used])
     scored = nearest_label_mean(
         filled.where(F.col("part") == "train"), filled.where(F.col("part") == "test"),
-        used, "is_trade", ["instance_id", "log_order"], k, scales=scales)
+        used, "is_trade", ["instance_id", "log_order"], k, cell=FIRST_CELL, scales=scales)
     return scored.select("instance_id", F.col("share").cast("double"))
