@@ -54,3 +54,40 @@ def ad_knn_scores(spark: SparkSession, base_dir: str, k: int = NEIGHBOURS) -> Da
         filled.where(F.col("part") == "train"), filled.where(F.col("part") == "test"),
         used, "is_trade", ["instance_id", "log_order"], k, cell=FIRST_CELL, scales=scales)
     return scored.select("instance_id", F.col("share").cast("double"))
+
+
+def _feature_sql(template: str, sep: str) -> str:
+    return sep.join(template.format(i=i, c=c) for i, c in enumerate(KNN_FEATURES))
+
+
+# Brute force over all (held-out, training) pairs: fine as a check on small
+# tables, never as the job itself.
+KNN_SCORES_SQL = f"""
+WITH imp AS (SELECT *, row_number() OVER () AS log_order FROM ad_impressions),
+parted AS (
+  SELECT *, row_number() OVER (ORDER BY context_timestamp, instance_id, log_order)
+              > count(*) OVER () - ceil({TEST_SHARE} * count(*) OVER ()) AS is_test
+  FROM imp),
+vals AS (
+  SELECT instance_id, log_order, is_trade, is_test,
+         {_feature_sql("CASE WHEN {c} <> -1 THEN CAST({c} AS DOUBLE) END AS f{i}", ", ")}
+  FROM parted),
+stats AS (
+  SELECT {_feature_sql("avg(f{i}) AS m{i}, stddev_pop(f{i}) AS s{i}", ", ")}
+  FROM vals WHERE NOT is_test),
+filled AS (
+  SELECT instance_id, log_order, is_trade, is_test,
+         {_feature_sql("coalesce(f{i}, m{i}) AS f{i}", ", ")}
+  FROM vals, stats),
+pairs AS (
+  SELECT q.instance_id AS qi, q.log_order AS qo, t.instance_id AS ti, t.log_order AS tlo,
+         t.is_trade,
+         {_feature_sql("CASE WHEN s{i} > 0 THEN ((q.f{i} - t.f{i}) / s{i}) * ((q.f{i} - t.f{i}) / s{i}) ELSE 0 END", " + ")} AS d2
+  FROM filled q, filled t, stats
+  WHERE q.is_test AND NOT t.is_test),
+ranked AS (
+  SELECT qi, qo, is_trade,
+         row_number() OVER (PARTITION BY qi, qo ORDER BY d2, ti, tlo) AS r
+  FROM pairs)
+SELECT qi AS instance_id, CAST(avg(is_trade) AS DOUBLE) AS share
+FROM ranked WHERE r <= {NEIGHBOURS} GROUP BY qi, qo"""

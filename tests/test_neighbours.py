@@ -10,7 +10,8 @@ import pandas as pd
 import pytest
 
 from tessera.operators.neighbours import nearest_label_mean
-from tessera.plans.ad_neighbours import KNN_FEATURES, ad_knn_scores
+from tessera.plans.ad_neighbours import KNN_FEATURES, KNN_SCORES_SQL, ad_knn_scores
+from tests.oracle import assert_same
 
 
 def brute_force(train: pd.DataFrame, query: pd.DataFrame, features, k, ties,
@@ -95,3 +96,7 @@ def test_ad_knn_scores_match_brute_force(spark, request, which):
     assert len(g) == len(w)
     assert (g["instance_id"].to_numpy() == w["instance_id"].to_numpy()).all()
     assert np.allclose(g["share"].to_numpy(), w["share"].to_numpy(), atol=1e-12)
+
+
+def test_ad_knn_scores_match_sql(spark, small_dir):
+    assert_same(ad_knn_scores(spark, small_dir), small_dir, KNN_SCORES_SQL)
