@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import table_path
 
+from .attribution import count_tokens, paragraphs
 from .labelled import held_out
 from .near_duplicates import near_duplicates
+from .packing import pack
 from .quality import score_quality, train_quality
 from .toxicity import score_toxicity, train_toxicity
+from .warc import new_folder, read_archives, write_archives
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,3 +42,29 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's probability to be of good quality, by a model of the labelled documents."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     return classified(score_quality(docs, train_quality(docs, read(spark, tables_dir, "labels")), "score"), 0.3)
+
+
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that TOKENIZER_DIR names, which every machine of the cluster has."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4,096 tokens."""
+    pieces = pack(read(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def paragraph_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of each paragraph of each document."""
+    return count_tokens(read(spark, tables_dir, "documents"), paragraphs(F.col("text")),
+                        tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the archives of all pages hold for each page when they are read back."""
+    pages = read(spark, tables_dir, "pages")
+    folder = new_folder(pages)
+    return read_archives(write_archives(pages, folder), folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -66,8 +66,8 @@ def mean_by(owner: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     return np.add.reduceat(values, first) / np.bincount(owner, minlength=n)[:, None]
 
 
-def fit(texts: list[str], labels: list[int], n_filters: int = 24, width: int = 5, n_hidden: int = 16,
-        epochs: int = 14, batch: int = 64, rate: float = 0.01, seed: int = 5) -> ByteNetwork:
+def fit(texts: list[str], labels: list[int], n_filters: int = 32, width: int = 4, n_hidden: int = 16,
+        epochs: int = 10, batch: int = 64, rate: float = 0.01, seed: int = 5) -> ByteNetwork:
     """Fit by gradient descent (Adam); without two kinds of labels, the score is their share."""
     rng = np.random.default_rng(seed)
     y = np.asarray(labels, np.float32)
@@ -114,8 +114,8 @@ def score_texts(net: ByteNetwork, data: np.ndarray, offsets: np.ndarray) -> np.n
     return 1 / (1 + np.exp(-np.clip(total.astype(np.float64), -30, 30)))
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 4000,
-                  max_bytes: int = 16 << 20) -> ByteNetwork:
+def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 3000,
+                  max_bytes: int = 8 << 20) -> ByteNetwork:
     """Fit on a bounded sample of the labelled documents that aren't held out."""
     return fit(*labelled_sample(docs, labels, "quality", max_rows, max_bytes))
 
