@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.session import table_path
 
 from .attribution import count_tokens, paragraphs
+from .decontamination import find_leaks
 from .labelled import held_out
 from .near_duplicates import near_duplicates
 from .packing import pack
@@ -68,3 +69,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_folder(pages)
     return read_archives(write_archives(pages, folder), folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark passage that a document holds, also reworded."""
+    return find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
