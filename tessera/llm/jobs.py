@@ -15,6 +15,7 @@ from .labelled import held_out
 from .near_duplicates import near_duplicates
 from .packing import pack
 from .quality import score_quality, train_quality
+from .repeats import repeated_passages
 from .toxicity import score_toxicity, train_toxicity
 from .warc import new_folder, read_archives, write_archives
 
@@ -52,7 +53,12 @@ def tokenizer_file(name: str) -> str:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
-    pieces = pack(read(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return packed(read(spark, tables_dir, "documents"))
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """The pieces of ``docs`` in packed sequences, with a checksum in place of their ids."""
+    pieces = pack(docs, tokenizer_file("word_bpe_49k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 
@@ -74,3 +80,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark passage that a document holds, also reworded."""
     return find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every longer passage of a document that a document of smaller id has too."""
+    return repeated_passages(read(spark, tables_dir, "documents"))
