@@ -12,12 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHOLE = r"^[0-9]+$"
-# Digit counts that always fit the target type, so guarded casts never fail
-# (a failing cast is slow: it raises and catches an exception per value).
-_FITS = {"int": 9, "bigint": 18}
 YYYYMMDD = r"^[0-9]{8}$"
 ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-RATIO_SPEC = r"^([0-9]{1,9}):([0-9]{1,9})$"
+RATIO_SPEC = r"^([0-9]+):([0-9]+)$"
 DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
@@ -50,10 +47,9 @@ def clean_token(c) -> Column:
 
 def parse_whole(token: Column, lo: int | None = None, hi: int | None = None,
                 dtype: str = "bigint") -> Column:
-    """Whole number in the range, else null."""
-    digits = _FITS.get(dtype, 18)
-    ok = token.rlike(rf"^[0-9]{{1,{digits}}}$")
-    value = F.when(ok, token.cast(dtype))
+    """Whole number that fits the type and lies in the range, else null."""
+    value = F.when(token.rlike(WHOLE), token.try_cast(dtype))
+    ok = value.isNotNull()
     if lo is not None:
         ok = ok & (value >= lo)
     if hi is not None:
@@ -75,8 +71,8 @@ def parse_iso_day(text) -> Column:
 def discount_is_valid(spec: Column) -> Column:
     """``N:M`` with whole N > 0 and 0 <= M <= N, or a decimal in (0, 1]."""
     is_ratio = spec.rlike(RATIO_SPEC)
-    n = F.when(is_ratio, F.regexp_extract(spec, RATIO_SPEC, 1).cast("int"))
-    m = F.when(is_ratio, F.regexp_extract(spec, RATIO_SPEC, 2).cast("int"))
+    n = F.when(is_ratio, F.regexp_extract(spec, RATIO_SPEC, 1).try_cast("int"))
+    m = F.when(is_ratio, F.regexp_extract(spec, RATIO_SPEC, 2).try_cast("int"))
     ratio_ok = is_ratio & (n > 0) & (m >= 0) & (m <= n)
     value = F.when(spec.rlike(DECIMAL), spec.cast("double"))
     decimal_ok = (value > 0) & (value <= 1)
@@ -91,8 +87,8 @@ def discount_columns(spec: Column) -> dict[str, Column]:
     Savings and thresholds are 0 unless the text is ``N:M``.
     """
     is_ratio = spec.rlike(RATIO_SPEC)
-    n = F.when(is_ratio, F.regexp_extract(spec, RATIO_SPEC, 1).cast("int"))
-    m = F.when(is_ratio, F.regexp_extract(spec, RATIO_SPEC, 2).cast("int"))
+    n = F.when(is_ratio, F.regexp_extract(spec, RATIO_SPEC, 1).try_cast("int"))
+    m = F.when(is_ratio, F.regexp_extract(spec, RATIO_SPEC, 2).try_cast("int"))
     decimal = F.when(spec.rlike(DECIMAL), spec.cast("double"))
     return {
         "discount_rate": F.when(spec.isNull(), F.lit(1.0))

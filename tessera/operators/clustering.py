@@ -41,8 +41,13 @@ def neighbour_pairs(points: DataFrame, key: str, x: str, y: str, eps: float) ->
 
 
 def dbscan(spark: SparkSession, points: DataFrame, key: str, x: str, y: str, eps: float,
-           min_points: int, max_rounds: int = 100) -> DataFrame:
-    """``(key, cluster, is_core)`` for every point."""
+           min_points: int) -> DataFrame:
+    """``(key, cluster, is_core)`` for every point.
+
+    Labels spread until none changes.  After each round a point also takes the
+    label of the point that its label names, so the reach doubles and the rounds
+    grow with the logarithm of a cluster's length.
+    """
     pairs = materialize(neighbour_pairs(points, key, x, y, eps), work_path(spark, "dbscan_pairs"))
     degree = pairs.groupBy(F.col("a").alias(key)).agg(F.count(F.lit(1)).alias("degree"))
     core = degree.where(F.col("degree") >= min_points).select(key)
@@ -52,16 +57,18 @@ def dbscan(spark: SparkSession, points: DataFrame, key: str, x: str, y: str, eps
     edges = materialize(edges, work_path(spark, "dbscan_core_edges"))
     labels = materialize(core.select(F.col(key).alias("v"), F.col(key).alias("label")),
                          work_path(spark, "dbscan_labels"))
-    for _ in range(max_rounds):
+    while True:
         incoming = edges.join(labels.withColumnRenamed("v", "a"), "a") \
             .groupBy(F.col("b").alias("v")).agg(F.min("label").alias("nl"))
         updated = labels.join(incoming, "v", "left").select(
             "v", F.least("label", F.coalesce("nl", "label")).alias("label"),
             (F.coalesce(F.col("nl"), F.col("label")) < F.col("label")).alias("changed"))
         updated = materialize(updated, work_path(spark, "dbscan_labels"))
-        labels = updated.select("v", "label")
         if updated.where("changed").limit(1).count() == 0:
             break
+        named = updated.select(F.col("v").alias("label"), F.col("label").alias("further"))
+        labels = materialize(updated.join(named, "label").select("v", F.col("further").alias("label")),
+                             work_path(spark, "dbscan_labels"))
     numbering = labels.select("label").distinct().withColumn(
         "cluster", (F.dense_rank().over(Window.orderBy("label")) - 1).cast("int"))
     core_cluster = labels.join(numbering, "label").select(F.col("v").alias(key), "cluster")

@@ -22,6 +22,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import work_path
+from tessera.sources.files import materialize
+
 BUCKET = "__bucket"
 
 
@@ -44,7 +47,6 @@ def running_totals(df: DataFrame, order_cols: list[str], value_cols: list[str],
     part = list(partition_cols or [])
     keys = part + list(order_cols)
     nb = _num_buckets(df, buckets)
-    spark = df.sparkSession
 
     ranged = df.repartitionByRange(nb, *[F.col(k).asc_nulls_first() for k in keys]) \
                .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
@@ -60,6 +62,9 @@ def running_totals(df: DataFrame, order_cols: list[str], value_cols: list[str],
                               + [T.StructField(f"{v}_local", run_types[v], False)
                                  for v in value_cols])
 
+    def group_key(pdf, row):
+        return tuple(None if pd.isna(v) else v for v in pdf[part].iloc[row]) if part else ()
+
     def local_running(batches):
         from pyspark import TaskContext
         pid = TaskContext.get().partitionId()
@@ -69,28 +74,30 @@ def running_totals(df: DataFrame, order_cols: list[str], value_cols: list[str],
             if pdf.empty:
                 continue
             pdf = pdf.copy()
+            codes = np.zeros(len(pdf), dtype=np.int64)
             if part:
-                gkey = pdf[part].astype(object).apply(tuple, axis=1)
-                codes = (gkey != gkey.shift()).cumsum()
-            else:
-                gkey = pd.Series([()] * len(pdf), index=pdf.index)
-                codes = pd.Series(np.zeros(len(pdf), dtype=np.int64), index=pdf.index)
-            first_key = gkey.iloc[0]
+                same = np.ones(len(pdf) - 1, dtype=bool)
+                for c in part:
+                    now, before = pdf[c].iloc[1:].array, pdf[c].iloc[:-1].array
+                    same &= np.asarray((now == before) | (pd.isna(now) & pd.isna(before)), dtype=bool)
+                codes[1:] = np.cumsum(~same)
+            first_key = group_key(pdf, 0)
             for v in value_cols:
                 vals = pdf[v].fillna(0)
-                run = vals.groupby(codes.values).cumsum()
+                run = vals.groupby(codes).cumsum()
                 if carry_key is not None and first_key == carry_key:
-                    run = run.where(codes != codes.iloc[0], run + carry[v])
+                    run = run.where(codes != codes[0], run + carry[v])
                 pdf[f"{v}_local"] = run.astype("float64" if isinstance(run_types[v], T.DoubleType)
                                                else "int64")
-            last_key = gkey.iloc[-1]
+            last_key = group_key(pdf, -1)
             for v in value_cols:
                 carry[v] = pdf[f"{v}_local"].iloc[-1]
             carry_key = last_key
             pdf[BUCKET] = np.int32(pid)
             yield pdf[[f.name for f in out_schema.fields]]
 
-    local = ranged.mapInPandas(local_running, out_schema)
+    # Written once: planned twice, the ranges could be cut at other keys the second time.
+    local = materialize(ranged.mapInPandas(local_running, out_schema), work_path(df.sparkSession, "running_totals"))
 
     # Partition totals -> offsets (one row per partition and group).
     totals = local.groupBy(BUCKET, *part).agg(*[F.sum(v).alias(f"{v}_tot") for v in value_cols])
@@ -102,7 +109,6 @@ def running_totals(df: DataFrame, order_cols: list[str], value_cols: list[str],
         local.join(offsets, [BUCKET], "left")
     out = joined.withColumns({f"{v}_run": (F.col(f"{v}_local") + F.col(f"{v}_off"))
                               for v in value_cols})
-    del spark
     return out.drop(BUCKET, *[f"{v}_local" for v in value_cols],
                     *[f"{v}_off" for v in value_cols])
 

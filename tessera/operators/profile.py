@@ -79,22 +79,27 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
                          F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
 
 
-def _pair_sums(batches, cols):
+def _pair_sums(batches, cols, centre):
     """Per Arrow batch: pairwise-complete counts and sums for every column pair,
     from four matrix products over the presence mask and the zero-filled values."""
     k = len(cols)
     for pdf in batches:
         if pdf.empty:
             continue
-        x = pdf[cols].to_numpy(dtype=float, na_value=np.nan)
+        x = pdf[cols].to_numpy(dtype=float, na_value=np.nan) - centre
         m = (~np.isnan(x)).astype(float)
         x0 = np.nan_to_num(x, nan=0.0)
         n = m.T @ m                    # rows where both are present
         sa = x0.T @ m                  # sum of a where b is present
         saa = (x0 * x0).T @ m          # sum of a^2 where b is present
         sab = x0.T @ x0                # sum of a*b (missing contributes 0)
+        lo, hi = np.empty((k, k)), np.empty((k, k))  # of a where b is present
+        for b in range(k):
+            both = m[:, [b]] * m > 0
+            lo[:, b] = np.where(both, x, np.inf).min(0)
+            hi[:, b] = np.where(both, x, -np.inf).max(0)
         i, j = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
-        yield pd.DataFrame({"i": i.ravel(), "j": j.ravel(), "n": n.ravel(), "sa": sa.ravel(),
+        yield pd.DataFrame({"lo": lo.ravel(), "hi": hi.ravel(), "i": i.ravel(), "j": j.ravel(), "n": n.ravel(), "sa": sa.ravel(),
                             "sb": sa.T.ravel(), "saa": saa.ravel(), "sbb": saa.T.ravel(),
                             "sab": sab.ravel()})
 
@@ -108,15 +113,21 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     remain or a column is constant over them.
     """
     src = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    schema = ("i int, j int, n double, sa double, sb double, saa double, sbb double, "
+    # Values are taken relative to their mean, so that large ones lose no digits.
+    means = src.agg(*[F.avg(c) for c in cols]).first()
+    centre = np.array([0.0 if v is None else v for v in means])
+    schema = ("lo double, hi double, i int, j int, n double, sa double, sb double, saa double, sbb double, "
               "sab double")
-    sums = src.mapInPandas(lambda it: _pair_sums(it, cols), schema).groupBy("i", "j").agg(
-        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
+    sums = src.mapInPandas(lambda it: _pair_sums(it, cols, centre), schema).groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")],
+        (F.min("lo") < F.max("hi")).alias("varies"))
+    other = sums.select(F.col("i").alias("j"), F.col("j").alias("i"), F.col("varies").alias("other_varies"))
+    sums = sums.join(F.broadcast(other), ["i", "j"])  # a row for each pair of columns
     n = F.col("n")
     cxy = F.col("sab") - F.col("sa") * F.col("sb") / n
     cxx = F.col("saa") - F.col("sa") * F.col("sa") / n
     cyy = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    corr = F.when((n >= 2) & (cxx > 0) & (cyy > 0),
+    corr = F.when(F.col("varies") & F.col("other_varies") & (cxx > 0) & (cyy > 0),
                   F.least(F.greatest(cxy / F.sqrt(cxx * cyy), F.lit(-1.0)), F.lit(1.0)))
     names = F.array(*[F.lit(c) for c in cols])
     return sums.select(F.element_at(names, F.col("i") + 1).alias("col_a"),

@@ -2,7 +2,8 @@
 
 Randomness comes from a seeded hash of row content rather than from
 ``rand()``: the same seed and input give the same rows however the table is
-partitioned or re-read after a lost executor.  Exact sizes (per class quotas,
+partitioned or re-read after a lost executor.  With a ``key`` only those columns
+count, so tables that hold the same rows in different forms are split alike.  Exact sizes (per class quotas,
 "the last tenth") come from exact global positions (``ordering``), never
 from a single-task window.
 """
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from tessera.operators.ordering import global_position, hash_order_key
 
 
-def _with_hash(df: DataFrame, seed: int, name: str = "__h") -> DataFrame:
-    return df.withColumn(name, hash_order_key(seed, df.columns))
+def _with_hash(df: DataFrame, seed: int, key: list[str]) -> DataFrame:
+    return df.withColumn("__h", hash_order_key(seed, key))
 
 
 def exact_sample(df: DataFrame, n: int, seed: int) -> DataFrame:
@@ -28,17 +29,17 @@ def exact_sample(df: DataFrame, n: int, seed: int) -> DataFrame:
     repeated row may be drawn up to as often as it occurs.
     """
     cols = df.columns
-    hashed = _with_hash(df, seed)
+    hashed = _with_hash(df, seed, cols)
     return hashed.orderBy("__h", *cols).limit(n).drop("__h")
 
 
 def stratified_split(df: DataFrame, label: str, test_share: float, seed: int,
-                     part_col: str = "part") -> DataFrame:
+                     part_col: str = "part", key: list[str] | None = None) -> DataFrame:
     """Tag each row 'train' or 'test' so that exactly ceil(share * c) rows of
     each class of size c are 'test'."""
     cols = df.columns
-    hashed = _with_hash(df, seed)
-    pos = global_position(hashed, ["__h", *cols], [label], name="__pos")
+    hashed = _with_hash(df, seed, key or cols)
+    pos = global_position(hashed, ["__h", *(key or cols)], [label], name="__pos")
     sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("__c"))
     quota = F.ceil(F.col("__c") * F.lit(test_share)).cast("long")
     tagged = pos.join(F.broadcast(sizes), label, "left")
@@ -47,21 +48,21 @@ def stratified_split(df: DataFrame, label: str, test_share: float, seed: int,
 
 
 def stratified_folds(df: DataFrame, label: str, k: int, seed: int,
-                     fold_col: str = "fold") -> DataFrame:
+                     fold_col: str = "fold", key: list[str] | None = None) -> DataFrame:
     """Assign folds 0..k-1 so that, within each class, fold sizes differ by at
     most one (position in a seeded order, modulo k)."""
     cols = df.columns
-    hashed = _with_hash(df, seed)
-    pos = global_position(hashed, ["__h", *cols], [label], name="__pos")
+    hashed = _with_hash(df, seed, key or cols)
+    pos = global_position(hashed, ["__h", *(key or cols)], [label], name="__pos")
     return pos.withColumn(fold_col, (F.col("__pos") % k).cast("int")).select(*cols, fold_col)
 
 
 def random_holdout(df: DataFrame, test_share: float, seed: int,
-                   part_col: str = "part") -> DataFrame:
+                   part_col: str = "part", key: list[str] | None = None) -> DataFrame:
     """Seeded holdout of exactly ceil(share * rows) test rows."""
     cols = df.columns
-    hashed = _with_hash(df, seed).withColumn("__all", F.lit(0))
-    pos = global_position(hashed, ["__h", *cols], ["__all"], name="__pos")
+    hashed = _with_hash(df, seed, key or cols).withColumn("__all", F.lit(0))
+    pos = global_position(hashed, ["__h", *(key or cols)], ["__all"], name="__pos")
     total = df.agg(F.count(F.lit(1)).alias("__n"))
     tagged = pos.crossJoin(F.broadcast(total))
     quota = F.ceil(F.col("__n") * F.lit(test_share)).cast("long")

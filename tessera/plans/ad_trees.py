@@ -27,7 +27,7 @@ def tree_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows with a stable row id and the stratified train/test tag, materialized."""
     raw = raw_impressions(spark, base_dir).select("instance_id", *FEATURES, "is_trade") \
         .withColumn("row_id", F.monotonically_increasing_id())
-    split = stratified_split(raw, "is_trade", 0.2, SEED)
+    split = stratified_split(raw, "is_trade", 0.2, SEED, key=["instance_id"])
     return materialize(split, work_path(spark, "ad_tree_rows"))
 
 

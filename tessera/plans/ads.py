@@ -223,20 +223,22 @@ def ad_exact_sample(spark: SparkSession, base_dir: str, n: int = 1000,
 def ad_stratified_split(spark: SparkSession, base_dir: str, test_share: float = 0.2,
                         seed: int = SEED) -> DataFrame:
     """Train/test tags with exactly ceil(0.2 * c) test rows per class."""
-    return stratified_split(_split_input(spark, base_dir), "is_trade", test_share, seed) \
+    return stratified_split(_split_input(spark, base_dir).select("instance_id", "is_trade"), "is_trade",
+                            test_share, seed, key=["instance_id"]) \
         .select("instance_id", "is_trade", "part")
 
 
 def ad_fold_assignment(spark: SparkSession, base_dir: str, k: int = 5,
                        seed: int = SEED) -> DataFrame:
     """Five stratified folds; within a class fold sizes differ by at most one."""
-    return stratified_folds(_split_input(spark, base_dir), "is_trade", k, seed) \
+    return stratified_folds(_split_input(spark, base_dir).select("instance_id", "is_trade"), "is_trade",
+                            k, seed, key=["instance_id"]) \
         .select("instance_id", "is_trade", "fold")
 
 
 def ad_time_holdout(spark: SparkSession, base_dir: str, test_share: float = 0.1) -> DataFrame:
     """The latest ceil(10%) of impressions by time (then instance id) are 'test'."""
-    df = _split_input(spark, base_dir)
+    df = _split_input(spark, base_dir).select("instance_id", "context_timestamp")
     return last_share_holdout(df, ["context_timestamp", "instance_id"], test_share) \
         .select("instance_id", "context_timestamp", "part")
 

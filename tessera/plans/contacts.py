@@ -8,10 +8,8 @@ markup; a share of them carries hand ratings used to train a sentiment model.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -125,15 +123,6 @@ def contact_location_export(spark: SparkSession, base_dir: str,
 
 # --------------------------------------------------------------------------- sentiment
 
-def sentiment_pipeline(smoothing: float = 1.0) -> Pipeline:
-    """Term counts and multinomial naive Bayes (probability of the positive class)."""
-    return Pipeline(stages=[
-        CountVectorizer(inputCol="terms", outputCol="features", minDF=1.0),
-        NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial",
-                   smoothing=smoothing),
-    ])
-
-
 def labelled_signatures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned, tokenised signatures joined to their hand ratings."""
     texts = signature_terms(cleaned_signatures(contacts(spark, base_dir)))
@@ -142,21 +131,35 @@ def labelled_signatures(spark: SparkSession, base_dir: str) -> DataFrame:
     return texts.join(labels, "contact_id")
 
 
-def fit_sentiment(training: DataFrame) -> PipelineModel:
-    return sentiment_pipeline().fit(training)
+def term_weights(training: DataFrame, smoothing: float = 1.0) -> tuple[DataFrame, float]:
+    """Multinomial naive Bayes as a table: for each term of the rated texts, how far
+    it speaks for the positive class (log ratio), and the log ratio of the classes.
+
+    The whole vocabulary stays in a table, however large it is.
+    """
+    counts = training.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
+        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
+    total = counts.agg(F.sum("pos").alias("all_pos"), F.sum("neg").alias("all_neg"), F.count(F.lit(1)).alias("size"))
+    weight = (F.log((F.col("pos") + smoothing) / (F.col("all_pos") + smoothing * F.col("size")))
+              - F.log((F.col("neg") + smoothing) / (F.col("all_neg") + smoothing * F.col("size"))))
+    texts = training.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    return (counts.crossJoin(F.broadcast(total)).select("term", weight.alias("weight")),
+            math.log((texts[0] + smoothing) / (texts[1] + smoothing)))
 
 
-def score_sentiment(model: PipelineModel, texts: DataFrame) -> DataFrame:
-    """``contact_id, score``: probability that each text is positive."""
-    scored = model.transform(texts)
-    return scored.select("contact_id", vector_to_array("probability")[1].alias("score"))
+def score_sentiment(weights: DataFrame, prior: float, texts: DataFrame) -> DataFrame:
+    """``contact_id, score``: probability that each text is positive; terms that no
+    rated text has don't count."""
+    total = texts.select("contact_id", F.explode_outer("terms").alias("term")).join(weights, "term", "left") \
+        .groupBy("contact_id").agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("w"))
+    return total.select("contact_id", (1 / (1 + F.exp(-(F.col("w") + prior)))).alias("score"))
 
 
 def contact_sentiment_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train naive Bayes on the rated signatures; score every cleaned signature."""
-    model = fit_sentiment(labelled_signatures(spark, base_dir))
+    weights, prior = term_weights(labelled_signatures(spark, base_dir))
     texts = signature_terms(cleaned_signatures(contacts(spark, base_dir)))
-    return score_sentiment(model, texts)
+    return score_sentiment(weights, prior, texts)
 
 
 def sentiment_band(score) -> F.Column:
@@ -177,7 +180,7 @@ def contact_sentiment_bands(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def contact_profile_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per account: contacts, sex split, most common province and the share of
-    contacts whose signature scores as positive."""
+    positive ones among the signatures that have a score."""
     df = contacts(spark, base_dir).where(~F.col("is_self"))
     scores = contact_sentiment_model(spark, base_dir)
     base = df.join(scores, "contact_id", "left")
@@ -186,14 +189,14 @@ def contact_profile_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(F.col("sex") == 1).alias("male"),
         F.count_if(F.col("sex") == 2).alias("female"),
         F.count_if(F.col("sex") == 0).alias("unknown"),
-        F.count_if(F.col("score") > POSITIVE_ABOVE).alias("__pos"))
+        F.count("score").alias("__scored"), F.count_if(F.col("score") > POSITIVE_ABOVE).alias("__pos"))
     prov = (df.where(strip_space("province") != "")
               .groupBy("owner_id", "province").agg(F.count(F.lit(1)).alias("__n"))
               .groupBy("owner_id").agg(F.min_by("province", F.struct(-F.col("__n"), "province"))
                                        .alias("top_province")))
     return agg.join(prov, "owner_id", "left").select(
         "owner_id", "contacts", "male", "female", "unknown", "top_province",
-        (F.col("__pos") / F.col("contacts")).alias("positive_share"))
+        F.when(F.col("__scored") > 0, F.col("__pos") / F.col("__scored")).alias("positive_share"))
 
 
 # --------------------------------------------------------------------------- reference SQL

@@ -196,14 +196,16 @@ def parcel_volume_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     train_cond = F.col("target_day") < F.lit(HOLDOUT_START).cast("date")
     zone_mean = rows.where(train_cond).groupBy("zonecode").agg(
         F.avg("label").alias("zone_mean"))
-    rows = rows.join(zone_mean, "zonecode").withColumn(
+    # A zone first seen in the test period has the mean of all training rows.
+    overall = rows.where(train_cond).agg(F.avg("label").alias("overall"))
+    rows = rows.join(zone_mean, "zonecode", "left").crossJoin(F.broadcast(overall)).withColumn(
+        "zone_mean", F.coalesce("zone_mean", "overall")).drop("overall").withColumn(
         "part", F.when(train_cond, "train").otherwise("test"))
     rows = materialize(rows, work_path(spark, "parcel_regression_rows"), ROWS_PER_PARTITION)
     train = rows.where(F.col("part") == "train")
     test = rows.where(F.col("part") == "test")
     feats = [f"lag_{k}" for k in range(LAGS)] + ["weekday", "day_of_year", "zone_mean"]
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("label").alias("sd"),
-                      F.avg("label").alias("mean")).first()
+    stats = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("label").alias("sd")).first()
     n, sd = stats["n"], stats["sd"] or 1.0
     models = {
         "least_squares": LinearRegression(regParam=0.0),
@@ -219,7 +221,4 @@ def parcel_volume_regression(spark: SparkSession, base_dir: str) -> DataFrame:
         model = Pipeline(stages=[assembler(feats), est]).fit(train)
         m = regression_metrics(model.transform(test), "label", "prediction").first()
         out.append((name, m["mse"], m["mae"], m["r2"]))
-    base = regression_metrics(test.withColumn("prediction", F.lit(stats["mean"])),
-                              "label", "prediction").first()
-    out.append(("training_mean", base["mse"], base["mae"], base["r2"]))
     return spark.createDataFrame(out, "model string, mse double, mae double, r2 double")

@@ -184,12 +184,12 @@ def with_stable_row_id(spark: SparkSession, raw: DataFrame, path_column: str = "
     The file list is metadata of the scan (one entry per file), so the lookup
     table is bounded by the file count, not by the data.
     """
-    files = sorted(raw.inputFiles())
-    lookup = spark.createDataFrame([(f, i) for i, f in enumerate(files)],
-                                   "__file string, __file_no long")
     with_meta = raw.select("*", F.col("_metadata.file_path").alias(path_column),
                            F.col("_metadata.row_index").alias(index_column))
+    files = sorted(r[0] for r in with_meta.select(path_column).distinct().collect())
+    lookup = spark.createDataFrame([(f, i) for i, f in enumerate(files)],
+                                   f"{path_column} string, __file_no long")
     joined = with_meta.join(F.broadcast(lookup), on=path_column, how="left")
-    row_id = (F.shiftleft(F.coalesce(F.col("__file_no"), F.lit(0)), _ROW_INDEX_BITS)
-              + F.col(index_column))
+    row_id = (F.shiftleft(F.coalesce("__file_no", F.raise_error(F.lit("a file appeared during the scan")).cast("bigint")),
+                          _ROW_INDEX_BITS) + F.col(index_column))
     return joined.withColumn("row_id", row_id).drop(path_column, index_column, "__file_no")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,14 +19,21 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType,
     return spark.read.schema(schema).option("dateFormat", date_format).json(path)
 
 
+_EXACT_TEXT = {"encoding": "UTF-8", "nullValue": "", "escape": "\"",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Stands for quoted empty text while a file is read; else it would become null too.
+_EMPTY = "\ue000"
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True,
                     single_file: bool = False) -> None:
-    """Delimited UTF-8 text with a header.  ``single_file`` funnels the rows
+    """Delimited UTF-8 text with a header, which ``read_delimited`` reads back to
+    the same rows: null is written as nothing, empty text as a pair of quotes,
+    and white space stays.  ``single_file`` funnels the rows
     through one task and is meant only for small outputs such as a submission."""
     out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").option("header", str(header).lower()).option("sep", sep) \
-        .option("encoding", "UTF-8").option("emptyValue", "").option("nullValue", "") \
-        .csv(path)
+        .options(**_EXACT_TEXT).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str,
@@ -34,13 +41,14 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str,
                    null_values: tuple[str, ...] = ()) -> DataFrame:
     """Delimited text with a declared schema; extra null tokens become null."""
     df = spark.read.schema(schema).option("header", str(header).lower()).option("sep", sep) \
-        .option("encoding", "UTF-8").csv(path)
-    if null_values:
-        df = df.select(*[
-            F.when(~F.col(f.name).isin(*null_values), F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, T.StringType) else F.col(f.name)
-            for f in df.schema.fields])
-    return df
+        .options(**_EXACT_TEXT).option("emptyValue", _EMPTY).option("multiLine", "true").csv(path)
+
+    def text(c: str) -> Column:
+        value = F.when(F.col(c) == _EMPTY, F.lit("")).otherwise(F.col(c))
+        return F.when(~value.isin(*null_values), value) if null_values else value
+
+    return df.select(*[text(f.name).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+                       for f in df.schema.fields])
 
 
 ROWS_PER_PARTITION = 1_000_000

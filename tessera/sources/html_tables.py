@@ -40,6 +40,7 @@ class _TableCells(HTMLParser):
             return
         elif tag == "tr":
             t = self._stack[-1]
+            self._close_cell(t)  # end tags may be left out
             t["row"] += 1
             t["col"] = -1
         elif tag in ("td", "th"):
