@@ -74,16 +74,17 @@ def fit(texts: list[str], labels: list[int], sizes: tuple[int, ...] = (4, 5), sl
     share = (y.sum() + 0.5) / (len(y) + 1)
     if not len(y) or y.min() == y.max():
         return NGramModel(np.zeros(slots, np.float32), float(np.log(share / (1 - share))), sizes)
-    parts = [text_features(texts[i:i + 256], sizes, slots) for i in range(0, len(texts), 256)]
-    text = np.concatenate([part[0] + 256 * i for i, part in enumerate(parts)])
-    slot = np.concatenate([part[1] for part in parts])
-    toxic = np.bincount(slot, y[text], slots)
-    other = np.bincount(slot, 1 - y[text], slots)
+    toxic, other = np.zeros(slots), np.zeros(slots)
+    for i in range(0, len(texts), 32):  # few at a time, since a text has thousands of n-grams
+        text, slot = text_features(texts[i:i + 32], sizes, slots)
+        toxic += np.bincount(slot, y[i + text], slots)
+        other += np.bincount(slot, 1 - y[i + text], slots)
     ratio = np.log((toxic + 1) / (y.sum() + 2)) - np.log((other + 1) / (len(y) - y.sum() + 2))
     feature = (toxic + other >= min_texts) & (np.abs(ratio) >= min_ratio)
     number = np.cumsum(feature) - 1
-    keep = feature[slot]
-    text, column, ratio = text[keep], number[slot[keep]], ratio[feature]
+    parts = [text_features(texts[i:i + 32], sizes, slots, feature) for i in range(0, len(texts), 32)]
+    text = np.concatenate([text + 32 * i for i, (text, _) in enumerate(parts)])
+    column, ratio = number[np.concatenate([slot for _, slot in parts])], ratio[feature]
     value = ratio[column]
     w, b = np.zeros(len(ratio)), float(np.log(share / (1 - share)))
     first, second = np.zeros(len(ratio) + 1), np.zeros(len(ratio) + 1)
@@ -106,8 +107,8 @@ def score_texts(model: NGramModel, texts: list[str]) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 6000,
-                   max_bytes: int = 32 << 20) -> NGramModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 4000,
+                   max_bytes: int = 16 << 20) -> NGramModel:
     """Fit on a bounded sample of the labelled documents that aren't held out."""
     return fit(*labelled_sample(docs, labels, "toxic", max_rows, max_bytes))
 
