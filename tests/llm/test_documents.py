@@ -157,6 +157,13 @@ def test_repeated_passages_are_found_and_cut_once(spark):
     assert 6 not in left and left[8].text is None and left[9].text == "" and left[1].n_chars == len(left[1].text)
 
 
+def test_cuts_keep_characters_whole(spark):
+    texts = {i: "é" * (i % 2) + "ééé, " * (300 + 7 * i) for i in range(12)}
+    docs = documents(spark, texts)
+    for row in repeats.without_repeats(docs, repeats.repeated_passages(docs)).select(F.col("text").cast("binary").alias("b")).collect():
+        assert set(bytes(row.b).decode().split()) <= {"ééé,", "éééé,"}
+
+
 def test_chains_skip_matches_out_of_order():
     a, b = np.array([0, 100, 200, 300]), np.array([0, 100, 5000, 300])
     assert (0, 3) in repeats.best_chains(a, b, np.array([80, 80, 80, 80]))
