@@ -195,7 +195,9 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
 
-    return manifest.select("file").repartition("file").mapInArrow(
+    # A fixed number of tasks: Spark would merge these short rows into one, which would read every file.
+    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return manifest.select("file").repartition(tasks, "file").mapInArrow(
         run, "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, "
              "payload_digest string, payload binary")
 
