@@ -157,6 +157,17 @@ def test_repeated_passages_are_found_and_cut_once(spark):
     assert 6 not in left and left[8].text is None and left[9].text == "" and left[1].n_chars == len(left[1].text)
 
 
+def test_equal_passages_are_found_when_earlier_documents_hold_parts(spark):
+    rng, texts = random.Random(8), {}
+    for i in range(0, 400, 10):
+        passage, line = words(rng, 60), words(rng, rng.randint(10, 14))
+        texts |= {i: passage[:rng.choice([40, 47])] + words(rng, 50), i + 1: words(rng, 40) + passage, i + 2: passage + words(rng, 40),
+                  i + 3: words(rng, 40) + line * 8, i + 4: line * 8 + words(rng, 40)}
+    found = repeats.repeated_passages(documents(spark, {i: " ".join(t) for i, t in texts.items()}))
+    long = {(r.doc_id, r.source) for r in found.where("words >= 60").collect()}
+    assert long == {(i + j, i + j - 1) for i in range(0, 400, 10) for j in (2, 4)}
+
+
 def test_cuts_keep_characters_whole(spark):
     texts = {i: "é" * (i % 2) + "ééé, " * (300 + 7 * i) for i in range(12)}
     docs = documents(spark, texts)
