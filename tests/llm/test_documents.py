@@ -168,6 +168,17 @@ def test_equal_passages_are_found_when_earlier_documents_hold_parts(spark):
     assert long == {(i + j, i + j - 1) for i in range(0, 400, 10) for j in (2, 4)}
 
 
+@pytest.mark.parametrize("every", [10, 12, 15])
+def test_changed_passages_are_found(spark, every):
+    rng, texts = random.Random(every), {}
+    for i in range(0, 200, 2):
+        passage = words(rng, 60)
+        changed = ["other" if j % every == every // 2 else w for j, w in enumerate(passage)]
+        texts |= {i: words(rng, 30) + passage + words(rng, 30), i + 1: words(rng, 50) + changed + words(rng, 10)}
+    found = repeats.repeated_passages(documents(spark, {i: " ".join(t) for i, t in texts.items()}))
+    assert {(r.doc_id, r.source) for r in found.collect()} == {(i + 1, i) for i in range(0, 200, 2)}
+
+
 def test_cuts_keep_characters_whole(spark):
     texts = {i: "é" * (i % 2) + "ééé, " * (300 + 7 * i) for i in range(12)}
     docs = documents(spark, texts)
