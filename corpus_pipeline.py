@@ -21,8 +21,10 @@ TOXIC = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the classifier finds toxic go."""
+    """Documents that the classifier finds toxic go; all stay if the labels didn't teach it anything."""
     model = train_toxicity(docs, read(spark, tables_dir, "labels"))
+    if not model.weights.any():
+        return docs
     return score_toxicity(docs, model, "__toxicity").where(F.col("__toxicity") < TOXIC).select(docs.columns)
 
 

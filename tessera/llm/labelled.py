@@ -16,14 +16,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     """Whole texts and labels of at most ``max_rows`` documents and ``max_bytes`` of text.
 
     Documents are drawn in the order of a hash of their id, never from those
-    that are held out.  Rows without id or label don't count; a document with
-    several labels has the largest.  An empty table gives empty lists.
+    that are held out.  Texts of over a sixteenth of ``max_bytes`` come after all
+    others, the shortest first, so that none of them takes the room of many.
+    Rows without id or label don't count; a document with several labels has the
+    largest.  An empty table gives empty lists, as do texts that are all too long.
     """
     chosen = (labels.select("doc_id", F.col(label).cast("int").alias("label"))
               .where(F.col("doc_id").isNotNull() & F.col("label").isNotNull() & ~held_out(F.col("doc_id")))
               .groupBy("doc_id").agg(F.max("label").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    order = Window.orderBy(F.xxhash64("doc_id"), "doc_id", "text")
+    order = Window.orderBy(F.greatest(F.octet_length("text"), F.lit(max_bytes // 16)), F.xxhash64("doc_id"), "doc_id", "text")
     rows = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
             .join(F.broadcast(chosen), "doc_id")  # at most max_rows rows
             .withColumn("so_far", F.sum(F.octet_length("text")).over(order.rowsBetween(Window.unboundedPreceding, 0)))

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tessera.llm import attribution, decontamination, fingerprints, near_duplicates, quality, repeats, toxicity
 from tessera.llm.encoding import TokenEncoder
+from tessera.llm.labelled import held_out, labelled_sample
 from tessera.llm.packing import pack
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, bucket string"
@@ -209,3 +211,18 @@ def test_classifiers_are_right_on_held_out_texts(spark, module, column):
     held = [i for i in texts if crc32(str(i).encode()) % 5 == 0]
     assert len(scored) == 502 and all(0 <= s <= 1 for s in scored.values())
     assert np.mean([(scored[i] >= 0.5) == (i % 3 == 0) for i in held]) > 0.93
+
+
+def test_a_very_long_text_does_not_end_the_training_sample(spark):
+    docs = documents(spark, {i: "x" * (5000 if i % 10 == 0 else 20) for i in range(200)})
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id bigint, toxic int")
+    texts, found = labelled_sample(docs, labels, "toxic", 1000, 4000)
+    n = labels.where(~held_out(F.col("doc_id")) & (F.col("doc_id") % 10 != 0)).count()
+    assert len(texts) == len(found) == n
+
+
+@pytest.mark.parametrize("labels", [[], [(1, 1), (2, 1), (3, 1), (4, 1)]])
+def test_all_documents_stay_if_labels_teach_nothing(spark, tmp_path, labels):
+    spark.createDataFrame(labels, "doc_id bigint, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = documents(spark, {i: f"text {i}" for i in range(10)})
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 10
