@@ -3,30 +3,32 @@
 1. Terms are weighed by how few documents hold them, counted over all documents.
 2. A randomised singular value decomposition of the benchmark's TF-IDF passages
    gives the latent space.  Documents are folded into it, so a passage of the
-   benchmark stays in view however rare it is in the corpus.
+   benchmark stays in view however rare it is in the corpus.  Long passages count
+   as overlapping pieces of a window's length, and every ``SPACE`` pieces have a
+   space of their own, since one for many can't tell them apart.
 3. Overlapping windows that cover every document are compared with all benchmark
    passages by cosine.
 4. A candidate counts if its longest common subsequence with the passage is long
    enough, both in all and in the passage's end, which holds the answer.
 
-The benchmark is worked through in blocks of a fixed number of passages, so what
+The benchmark is worked through in blocks of a fixed number of pieces, so what
 each task keeps of it is bounded.  Documents are never shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import Words, hash_words, limit_batches, stored, text_blocks
 
-BLOCK = 2000
+BLOCK, SPACE = 2000, 2000
 STRIDE, STRIDES = 24, 3
 
 
@@ -39,12 +41,13 @@ class Passages(NamedTuple):
 
 
 class Space(NamedTuple):
-    """``terms`` (sorted hashes) with their latent vectors; the passages' unit vectors and lengths."""
+    """``terms`` (sorted hashes) with their latent vectors; the pieces' unit vectors, lengths and passages."""
 
     terms: np.ndarray
     vectors: np.ndarray
-    passages: np.ndarray
+    pieces: np.ndarray
     lengths: np.ndarray
+    owners: np.ndarray
 
 
 def passages(items: list[tuple]) -> Passages:
@@ -56,6 +59,13 @@ def passages(items: list[tuple]) -> Passages:
     return Passages([i for i, _ in items], lists, [max(n, -(-len(w) // 3)) for n, w in zip(last, lists)])
 
 
+def pieces(words: np.ndarray) -> list[np.ndarray]:
+    """A passage cut into pieces of a window's length, each at most half a window after the one before."""
+    width = STRIDE * STRIDES
+    more = max(0, len(words) - width)
+    return [words[at:at + width] for at in np.linspace(0, more, 1 - (-more // (width // 2))).astype(int)]
+
+
 def known_words(words: Words, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the words that are terms, and which terms they are."""
     at = np.minimum(np.searchsorted(terms, words.hashes), len(terms) - 1)
@@ -84,13 +94,24 @@ def document_counts(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int
     return counts[:-1], int(counts[-1])
 
 
-def latent_space(docs: DataFrame, block: Passages, rank: int, seed: int = 3, rounds: int = 2) -> Space:
-    """Randomised SVD of the block's TF-IDF matrix; each product runs over all passages in Spark."""
-    spark = docs.sparkSession
+def latent_spaces(docs: DataFrame, block: Passages, rank: int) -> list[Space]:
+    """The spaces of all pieces of the block's passages."""
     terms = np.unique(np.concatenate(block.words))
     counts, n = document_counts(docs, terms)
     weights = np.log((n + 1) / (counts + 0.5)).clip(0.01)
-    rows = [np.unique(np.searchsorted(terms, w), return_counts=True) for w in block.words]
+    cut = [(i, piece) for i, words in enumerate(block.words) for piece in pieces(words)]
+    spaces = []
+    for at in range(0, len(cut), SPACE):
+        owners, parts = zip(*cut[at:at + SPACE])
+        own = np.unique(np.concatenate(parts))
+        spaces.append(latent_space(docs.sparkSession, parts, np.array(owners), own, weights[np.searchsorted(terms, own)], rank))
+    return spaces
+
+
+def latent_space(spark: SparkSession, parts: Sequence[np.ndarray], owners: np.ndarray, terms: np.ndarray,
+                 weights: np.ndarray, rank: int, seed: int = 3, rounds: int = 2) -> Space:
+    """Randomised SVD of the TF-IDF matrix of these pieces; each product runs over all of them in Spark."""
+    rows = [np.unique(np.searchsorted(terms, w), return_counts=True) for w in parts]
     table = spark.createDataFrame([(t.tolist(), (c * weights[t]).tolist()) for t, c in rows], "terms array<int>, weights array<double>")
     table = table.repartition(max(1, len(rows) // 500))
     basis = np.linalg.qr(np.random.default_rng(seed).normal(size=(len(terms), min(rank, len(terms)))))[0]
@@ -111,7 +132,7 @@ def latent_space(docs: DataFrame, block: Passages, rank: int, seed: int = 3, rou
     vectors = (basis * weights[:, None]).astype(np.float32)
     latent = np.array([vectors[t].T @ c for t, c in rows], np.float32)
     lengths = np.linalg.norm(latent, axis=1).clip(1e-9)
-    return Space(terms, vectors, latent / lengths[:, None], lengths)
+    return Space(terms, vectors, latent / lengths[:, None], lengths, owners)
 
 
 def folded(words: list[str] | pa.Array) -> Words:
@@ -122,7 +143,7 @@ def folded(words: list[str] | pa.Array) -> Words:
 def candidates(words: Words, space: Space, least: float) -> tuple[np.ndarray, ...]:
     """Text, window's first word in it, passage and cosine, for all pairs with at least this cosine.
 
-    The window must also have that share of the passage's length along its direction,
+    The window must also have that share of a piece's length along its direction,
     since a few common words can have the direction, but not the length.
     Windows of ``STRIDES * STRIDE`` words begin at every ``STRIDE``-th word of a text.
     """
@@ -146,12 +167,12 @@ def candidates(words: Words, space: Space, least: float) -> tuple[np.ndarray, ..
     windows = sum(cells[starts + j] for j in range(STRIDES))
     norm = np.linalg.norm(windows, axis=1)
     full = np.flatnonzero(norm > 0)
-    along = windows[full] @ space.passages.T
+    along = windows[full] @ space.pieces.T
     cosine = along / norm[full, None]
-    window, passage = np.nonzero((cosine >= least) & (along >= least * space.lengths))
+    window, piece = np.nonzero((cosine >= least) & (along >= least * space.lengths))
     at = starts[full[window]]
     owner = np.repeat(np.arange(len(filled)), filled)[full[window]]
-    return owner, (at - base[owner]) * STRIDE, passage, cosine[window, passage]
+    return owner, (at - base[owner]) * STRIDE, space.owners[piece], cosine[window, piece]
 
 
 def common_subsequence(a: list[int], b: list[int]) -> int:
@@ -189,6 +210,19 @@ def matches(document: np.ndarray, begin: int, passage: np.ndarray, answer: int)
     return whole / n, common_subsequence(passage[n - answer:].tolist(), near).bit_count() / answer
 
 
+def blocks(items: Iterator[tuple]) -> Iterator[Passages]:
+    """Passages in blocks of ``BLOCK`` pieces, or a few more if the last passage has several."""
+    chunk, n = [], 0
+    for item in items:
+        chunk.append(item)
+        n += 1 + len(item[1].split()) // (STRIDE * STRIDES // 2)
+        if n >= BLOCK:
+            yield passages(chunk)
+            chunk, n = [], 0
+    if chunk:
+        yield passages(chunk)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 128, least_cosine: float = 0.45,
                least_share: float = 0.6, least_answer: float = 0.5) -> DataFrame:
     """doc_id, item_id, cosine, share and answer_share of every benchmark passage found in a document.
@@ -202,16 +236,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 128, least_cos
     items = benchmark.select("item_id", "text").where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).distinct()
     found = spark.createDataFrame([], schema)
     numbered = items.toLocalIterator()
-    while chunk := [(r.item_id, r.text) for _, r in zip(range(BLOCK), numbered)]:
-        block = passages(chunk)
-        shared = spark.sparkContext.broadcast((block, latent_space(docs, block, rank)))
+    for block in blocks((r.item_id, r.text) for r in numbered):
+        shared = spark.sparkContext.broadcast((block, latent_spaces(docs, block, rank)))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            block, space = shared.value
+            block, spaces = shared.value
             for rows, texts in text_blocks(batches, size=1 << 19):
                 words = folded(texts)
+                near: dict[tuple[int, int, int], float] = {}  # several pieces may propose one place
+                for space in spaces:
+                    for *place, cosine in zip(*(x.tolist() for x in candidates(words, space, least_cosine))):
+                        near[tuple(place)] = max(near.get(tuple(place), 0.0), cosine)
                 best: dict[tuple[int, int], tuple] = {}
-                for row, begin, item, cosine in zip(*(x.tolist() for x in candidates(words, space, least_cosine))):
+                for (row, begin, item), cosine in near.items():
                     document = words.hashes[words.first[row]:words.first[row + 1]]
                     share, answer = matches(document, begin, block.words[item], block.answers[item])
                     if share >= least_share and answer >= least_answer:

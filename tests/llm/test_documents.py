@@ -143,6 +143,16 @@ def test_reworded_benchmark_passages_are_found(spark):
     assert decontamination.find_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_long_benchmark_passages_are_found(spark):
+    rng = random.Random(9)
+    items = [words(rng, n) for n in (100, 200, 300, 300, 600)]
+    texts = {i: " ".join(words(rng, 210 + 7 * i) + item + words(rng, 200)) for i, item in enumerate(items)}
+    texts |= {i: " ".join(words(rng, 500)) for i in range(10, 20)}
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id bigint, text string")
+    found = decontamination.find_leaks(documents(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(5)]
+
+
 def test_repeated_passages_are_found_and_cut_once(spark):
     rng = random.Random(6)
     passage, fuzzy = words(rng, 70), words(rng, 90)
