@@ -4,6 +4,10 @@ A template is a function from turns to text; nothing else is known of it.  The
 conversation is rendered turn by turn, and what one more turn adds to the output
 is that turn's fragment.  A template that changes earlier output instead is
 noticed, since the longer output then doesn't begin with the shorter one.
+
+So every turn takes a rendering of all turns before it, unless the template has
+a true attribute ``appends``.  That declares that it never changes earlier
+output, and that a turn's part depends on no more than the turn before.
 """
 
 from __future__ import annotations
@@ -42,6 +46,7 @@ def marked_turns(turns: list[Turn]) -> str:
                    for role, text in turns)
 
 
+marked_turns.appends = True
 MARKED_TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*)<\|im_end\|>\n", re.DOTALL)
 
 
@@ -71,12 +76,11 @@ def common_prefix(a: str, b: str) -> int:
 def fragments(template: Template, turns: Iterable[Turn]) -> Iterator[Fragment]:
     """The fragment of each turn, in order.
 
-    Only the last turns are rendered again, so that a long conversation takes no
-    longer per turn than a short one.  Before earlier turns are left out, the
-    last turn must come out the same without them; otherwise all are kept.
+    With a template that only ``appends``, the last turns alone are rendered again,
+    so that a long conversation takes no longer per turn than a short one.
     """
     history: list[Turn] = []
-    before, limit = "", WINDOW
+    before, appends = "", getattr(template, "appends", False)
     for role, text in turns:
         after = template([*history, (role, text)])
         same = len(before) if after.startswith(before) else common_prefix(before, after)
@@ -89,12 +93,9 @@ def fragments(template: Template, turns: Iterable[Turn]) -> Iterator[Fragment]:
         yield Fragment(after[same:], begin, end, len(before) - same)
         history.append((role, text))
         before = after
-        if len(history) >= limit:
-            short = history[-KEPT:]
-            if template(history) == template(history[:-1]) + template(short)[len(template(short[:-1])):]:
-                history, before, limit = short, template(short), WINDOW
-            else:
-                limit *= 2
+        if appends and len(history) >= WINDOW:
+            history = history[-KEPT:]
+            before = template(history)
 
 
 def formatted(turns: DataFrame, template: Template = marked_turns, learn_from: str = "assistant") -> DataFrame:

@@ -80,3 +80,17 @@ def test_templates_that_rewrite_history_are_noticed():
         assert bool(fragment.replaced) == bool(out)
         out = out[:len(out) - fragment.replaced] + fragment.text
     assert out == forgetful(turns)
+
+
+def without_old_tool_output(turns):
+    """Leaves out what tools said before the newest user turn."""
+    newest = max((i for i, (role, _) in enumerate(turns) if role == "user"), default=0)
+    return "".join(f"[{r}] {t}\n" for i, (r, t) in enumerate(turns) if r != "tool" or i > newest)
+
+
+def test_late_changes_of_old_turns_are_noticed():
+    turns = [("user", "question"), *(("tool", f"made-up output {i}") for i in range(20)), ("user", "next"), ("assistant", "answer")]
+    out = ""
+    for fragment in chat.fragments(without_old_tool_output, turns):
+        out = out[:len(out) - fragment.replaced] + fragment.text
+    assert out == without_old_tool_output(turns)
