@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from .common import Words, hash_words, limit_batches, stored, text_blocks
 
-BLOCK, SPACE = 2000, 2000
+BLOCK, SPACE = 2000, 200
 STRIDE, STRIDES = 24, 3
 
 

@@ -153,6 +153,19 @@ def test_long_benchmark_passages_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(5)]
 
 
+def test_short_passages_of_a_large_benchmark_are_found(spark):
+    rng = random.Random(10)
+    common, weights = words(rng, 3000), [1 / (i + 3) for i in range(3000)]
+    items = [rng.choices(common, weights, k=rng.randint(15, 24)) for _ in range(2000)]
+    texts = {}
+    for i in range(0, 2000, 2):
+        reworded = [rng.choices(common, weights)[0] if j % 5 == 2 else w for j, w in enumerate(items[i])]
+        texts[i] = " ".join(rng.choices(common, weights, k=100) + reworded + rng.choices(common, weights, k=100))
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(documents(spark, texts), benchmark).collect()}
+    assert np.mean([(i, i) in found for i in texts]) > 0.97
+
+
 def test_repeated_passages_are_found_and_cut_once(spark):
     rng = random.Random(6)
     passage, fuzzy = words(rng, 70), words(rng, 90)
