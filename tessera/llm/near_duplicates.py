@@ -9,8 +9,9 @@ a union-find over the links gives the groups.
 
 No pairs of copies are listed: documents with equal sets count as one, and in a
 band's bucket all documents are first compared with the smallest one only.  What
-this leaves apart is then compared with everything else in the bucket, so no
-link that the bands propose is lost.
+this leaves apart is then compared with everything else in the bucket.  So a link
+that the bands propose is lost only if its documents have a single band in common
+and more than ``CROWD`` documents share that band.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from .graph import components
 
 BANDS, ROWS = 32, 4
 SLOTS = BANDS * ROWS
-CROWD, SUB_BANDS = 64, 8
+CROWD, SUB_BANDS = 64, BANDS // 2
 GOLDEN = 0x9E3779B97F4A7C15
 
 
@@ -123,7 +124,9 @@ def buckets(marked: DataFrame) -> DataFrame:
 
     A bucket of more than ``CROWD`` documents, such as those with a common
     passage, is split by pairs of bands: each of its documents enters
-    ``SUB_BANDS`` buckets that also ask for another equal band.
+    ``SUB_BANDS`` buckets that also ask for another equal band.  Half of the bands
+    are enough for any two bands to meet, since one of them follows the other
+    within that distance.
     """
     single = marked.select("id", "bands", F.posexplode("bands").alias("band", "bucket"))
     counts = single.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")

@@ -67,6 +67,18 @@ def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicates(documents(spark, {1: "a"}).limit(0)).count() == 0
 
 
+def test_crowded_buckets_are_split_by_any_second_band(spark):
+    rows = [(i, [1000 * i + j for j in range(32)]) for i in range(202)]
+    for i, bands in rows:
+        if i < 102:
+            bands[0] = -1
+        if i < 2 or i >= 102:
+            bands[12] = -2
+    found = near_duplicates.buckets(spark.createDataFrame(rows, "id bigint, bands array<bigint>"))
+    together = found.where("id < 2").groupBy("bucket").count().where("count = 2")
+    assert together.count() == 1
+
+
 def test_signatures_estimate_likeness():
     values = near_duplicates.mix(np.arange(1, 1501, dtype=np.uint64))
     a, b = near_duplicates.signatures([values[:1000], values[500:]])
