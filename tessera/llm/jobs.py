@@ -14,9 +14,11 @@ from .decontamination import find_leaks
 from .labelled import held_out
 from .near_duplicates import near_duplicates
 from .packing import pack
+from .personal_data import KINDS, as_text, find_personal_data
 from .quality import score_quality, train_quality
 from .repeats import repeated_passages
 from .toxicity import score_toxicity, train_toxicity
+from .vector_codes import compress, fingerprint, with_label_error
 from .warc import new_folder, read_archives, write_archives
 
 
@@ -85,3 +87,22 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every longer passage of a document that a document of smaller id has too."""
     return repeated_passages(read(spark, tables_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data.
+
+    The counts and ``base_sha256`` cover what is found by its form; ``spans`` also
+    holds what the words before it reveal.
+    """
+    found = find_personal_data(read(spark, tables_dir, "documents"))
+    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(as_text(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+                        as_text(F.concat("base", "revealed")).alias("spans"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code of each vector, with what coding it loses, alone and per label."""
+    codes, books = compress(read(spark, tables_dir, "embeddings"))
+    return with_label_error(codes).select("vec_id", "code", "error", "label_error",
+                                          F.lit(fingerprint(books)).alias("codebooks_sha256"))
