@@ -20,6 +20,7 @@ from tessera.operators.coupon_features import (history_rows, merchant_features,
                                                user_features, window_of, with_labels,
                                                with_row_features)
 from tessera.operators.metrics import grouped_auc
+from tessera.operators.point_in_time import receipt_history
 from tessera.session import table_path, work_path
 from tessera.sources.coupons import (CANONICAL_LOG_COLUMNS, CANONICAL_OFFER_COLUMNS,
                                      coupon_quarantine, keep_where, parse_coupon_rows,
@@ -189,6 +190,12 @@ def coupon_training_rows(spark: SparkSession, base_dir: str, cutoff: str = CUTOF
     return training_rows(shared_coupon_log(spark, base_dir), cutoff, end)
 
 
+def coupon_receipt_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every coupon receipt with its label and what was known of its user and
+    merchant before that day; nothing learnt on the day or later counts."""
+    return receipt_history(shared_coupon_log(spark, base_dir))
+
+
 def coupon_unseen_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users and merchants among the offers that never occur in the log."""
     log = shared_coupon_log(spark, base_dir)
@@ -497,6 +504,21 @@ LEFT JOIN user_features u ON t.user_id = u.user_id
 LEFT JOIN merchant_features m ON t.merchant_id = m.merchant_id
 LEFT JOIN pair_features p ON t.user_id = p.user_id AND t.merchant_id = p.merchant_id""")
 
+RECEIPT_HISTORY_SQL = "WITH " + VALID_COUPON_LOG_SQL + """,
+r AS (SELECT *, row_number() OVER () AS id FROM valid WHERE coupon_id IS NOT NULL)
+SELECT r.user_id, r.merchant_id, r.coupon_id, r.date_received,
+  CAST(coalesce(date_diff('day', r.date_received, r.date_used) <= 15, FALSE) AS INTEGER) AS label,
+  (SELECT count(*) FROM r o WHERE o.user_id = r.user_id AND o.coupon_id = r.coupon_id AND o.date_received = r.date_received) AS same_day_same_coupon,
+  (SELECT count(*) FROM r o WHERE o.user_id = r.user_id AND o.date_received < r.date_received) AS u_received_before,
+  (SELECT count(*) FROM r o WHERE o.user_id = r.user_id AND o.date_used < r.date_received) AS u_redeemed_before,
+  (SELECT count(*) FROM valid o WHERE o.user_id = r.user_id AND o.date_used < r.date_received) AS u_purchases_before,
+  (SELECT count(*) FROM r o WHERE o.merchant_id = r.merchant_id AND o.date_received < r.date_received) AS m_received_before,
+  (SELECT count(*) FROM r o WHERE o.merchant_id = r.merchant_id AND o.date_used < r.date_received) AS m_redeemed_before,
+  (SELECT count(*) FROM valid o WHERE o.merchant_id = r.merchant_id AND o.date_used < r.date_received) AS m_purchases_before,
+  (SELECT count(*) FROM valid o WHERE o.user_id = r.user_id AND o.merchant_id = r.merchant_id AND o.date_used < r.date_received) AS um_purchases_before,
+  CAST(date_diff('day', (SELECT max(o.date_received) FROM r o WHERE o.user_id = r.user_id AND o.date_received < r.date_received), r.date_received) AS INTEGER) AS days_since_previous
+FROM r"""
+
 UNSEEN_KEYS_SQL = ("WITH " + VALID_COUPON_LOG_SQL + "," + VALID_OFFERS_SQL + """
 SELECT 'user' AS kind, user_id AS id, count(*) AS offer_rows FROM valid_offers
 WHERE user_id NOT IN (SELECT user_id FROM valid) GROUP BY user_id
