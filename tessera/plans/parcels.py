@@ -8,12 +8,22 @@ of magnitude between zones.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
+from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRegression,
+                                   RandomForestRegressor)
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.parsing import parse_iso_day
+from tessera.operators.extra_trees import ExtraTrees
+from tessera.operators.kernels import rbf_features
+from tessera.operators.metrics import regression_metrics
+from tessera.operators.models import assembler
+from tessera.operators.neighbours import nearest_label_mean
+from tessera.operators.networks import NetworkRegressor
 from tessera.session import table_path, work_path
+from tessera.sources.files import ROWS_PER_PARTITION, materialize
 
 RAW_PARCEL_SCHEMA = T.StructType([
     T.StructField("zonecode", T.LongType()),
@@ -181,17 +191,11 @@ def next_day_rows(series: DataFrame) -> DataFrame:
     return out.dropna()
 
 
-def parcel_volume_regression(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Next-day volume per zone by least squares, ridge, lasso, forest and
-    boosted trees, trained before 2015-07-01 and compared after it."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.regression import (GBTRegressor, LinearRegression,
-                                       RandomForestRegressor)
+PREDICTORS = [f"lag_{k}" for k in range(LAGS)] + ["weekday", "day_of_year", "zone_mean"]
 
-    from tessera.operators.metrics import regression_metrics
-    from tessera.operators.models import assembler
-    from tessera.sources.files import ROWS_PER_PARTITION, materialize
 
+def regression_parts(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Training rows before 2015-07-01 and test rows from then on, with ``PREDICTORS`` and ``label``."""
     rows = next_day_rows(parcel_daily_series(spark, base_dir))
     train_cond = F.col("target_day") < F.lit(HOLDOUT_START).cast("date")
     zone_mean = rows.where(train_cond).groupBy("zonecode").agg(
@@ -202,10 +206,25 @@ def parcel_volume_regression(spark: SparkSession, base_dir: str) -> DataFrame:
         "zone_mean", F.coalesce("zone_mean", "overall")).drop("overall").withColumn(
         "part", F.when(train_cond, "train").otherwise("test"))
     rows = materialize(rows, work_path(spark, "parcel_regression_rows"), ROWS_PER_PARTITION)
-    train = rows.where(F.col("part") == "train")
-    test = rows.where(F.col("part") == "test")
-    feats = [f"lag_{k}" for k in range(LAGS)] + ["weekday", "day_of_year", "zone_mean"]
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("label").alias("sd")).first()
+    return rows.where(F.col("part") == "train"), rows.where(F.col("part") == "test")
+
+
+def _errors(name: str, scored: DataFrame, prediction: str = "prediction") -> tuple:
+    m = regression_metrics(scored, "label", prediction).first()
+    return name, m["mse"], m["mae"], m["r2"]
+
+
+def _model_table(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(rows, "model string, mse double, mae double, r2 double")
+
+
+def parcel_volume_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next-day volume per zone by least squares, ridge, lasso, forest, boosted trees
+    and the mean of the 15 nearest training rows, trained before 2015-07-01 and
+    compared after it."""
+    train, test = regression_parts(spark, base_dir)
+    stats = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("label").alias("sd"),
+                      *[F.stddev_pop(c).alias(c) for c in PREDICTORS]).first()
     n, sd = stats["n"], stats["sd"] or 1.0
     models = {
         "least_squares": LinearRegression(regParam=0.0),
@@ -216,9 +235,36 @@ def parcel_volume_regression(spark: SparkSession, base_dir: str) -> DataFrame:
         "random_forest": RandomForestRegressor(numTrees=100, maxDepth=8, seed=7),
         "boosted_trees": GBTRegressor(maxDepth=5, maxIter=50, stepSize=0.1, seed=7),
     }
-    out = []
-    for name, est in models.items():
-        model = Pipeline(stages=[assembler(feats), est]).fit(train)
-        m = regression_metrics(model.transform(test), "label", "prediction").first()
-        out.append((name, m["mse"], m["mae"], m["r2"]))
-    return spark.createDataFrame(out, "model string, mse double, mae double, r2 double")
+    out = [_errors(name, Pipeline(stages=[assembler(PREDICTORS), est]).fit(train).transform(test))
+           for name, est in models.items()]
+    # Distances on standardised predictors; the grid spans three that tell zones and seasons apart.
+    scales = {c: stats[c] for c in PREDICTORS if stats[c]}
+    near = nearest_label_mean(train, test, list(scales), "label", ["zonecode", "target_day"], 15,
+                              grid_dims=[c for c in ("weekday", "day_of_year", "zone_mean") if c in scales],
+                              cell=0.25, scales=scales, out_col="prediction")
+    return _model_table(spark, [*out, _errors("nearest_neighbours", near)])
+
+
+def parcel_nonlinear_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next-day volume per zone by two neural networks, a Gaussian kernel (random
+    Fourier features), one tree, extra trees, and the mean of a lasso and boosted
+    trees, on the same rows as ``parcel_volume_regression``."""
+    train, test = regression_parts(spark, base_dir)
+    if train.limit(1).count() == 0:
+        raise ValueError(f"no zone has a week of days before {HOLDOUT_START} to learn from")
+    out = [_errors(name, NetworkRegressor(PREDICTORS, hidden, seed=7).fit(train).transform(test))
+           for name, hidden in (("mlp_20", (20,)), ("mlp_10_10_10", (10, 10, 10)))]
+    waves, names, stats = rbf_features(train, PREDICTORS, 200, 0.02, seed=7)
+    kernel = Pipeline(stages=[assembler(names), LinearRegression(regParam=1e-4, elasticNetParam=0.0)]).fit(waves)
+    out.append(_errors("rbf", kernel.transform(rbf_features(test, PREDICTORS, 200, 0.02, seed=7, stats=stats)[0])))
+
+    def fitted(estimator) -> DataFrame:
+        return Pipeline(stages=[assembler(PREDICTORS), estimator]).fit(train).transform(test)
+    out.append(_errors("tree", fitted(DecisionTreeRegressor(maxDepth=10, minInstancesPerNode=5, seed=7))))
+    trees = ExtraTrees(PREDICTORS, 100, 7, 10, "variance", tries=len(PREDICTORS), seed=7)
+    out.append(_errors("extra_trees", trees.fit(train).transform(test)))
+    lasso = Pipeline(stages=[assembler(PREDICTORS), LinearRegression(regParam=2.0, elasticNetParam=1.0, standardization=False, predictionCol="lasso")])
+    boosted = Pipeline(stages=[assembler(PREDICTORS), GBTRegressor(maxDepth=5, maxIter=50, stepSize=0.1, seed=7, predictionCol="boosted")])
+    both = boosted.fit(train).transform(lasso.fit(train).transform(test).drop("features"))
+    out.append(_errors("blend", both.withColumn("prediction", (F.col("lasso") + F.col("boosted")) / 2)))
+    return _model_table(spark, out)
