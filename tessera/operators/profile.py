@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -159,3 +159,26 @@ def column_modes(df: DataFrame, cols: list[str]) -> DataFrame:
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     return counts.groupBy("column_name").agg(
         F.min_by("value", F.struct(-F.col("n"), F.col("value"))).alias("mode"))
+
+
+def text_profile(values: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """Missing, malformed and distinct values and the most frequent one of each text column.
+
+    ``rules`` maps a column to what holds for its well-formed values, as a condition
+    on ``value``.  Rows are counted per column and value first, where Spark adds up a
+    frequent value before it moves, so no task sees all rows of one value.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in rules])
+    counts = values.select(F.explode(pairs).alias("p")).select("p.*").groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    formed = F.lit(True)
+    for name, rule in rules.items():
+        formed = F.when(F.col("column_name") == name, F.coalesce(rule, F.lit(False))).otherwise(formed)
+    there = F.col("value").isNotNull()
+    found = counts.groupBy("column_name").agg(
+        F.sum(F.when(there, 0).otherwise(F.col("n"))).alias("missing"), F.sum(F.when(there & ~formed, F.col("n")).otherwise(0)).alias("malformed"),
+        F.count("value").alias("distinct_values"), F.min(F.when(there, F.struct((-F.col("n")).alias("minus"), "value"))).alias("top"))
+    every = values.sparkSession.createDataFrame([(c,) for c in rules], "column_name string")
+    zero = F.lit(0).cast("bigint")
+    return every.join(found, "column_name", "left").select(
+        "column_name", *[F.coalesce(c, zero).alias(c) for c in ("missing", "malformed", "distinct_values")],
+        F.col("top.value").alias("top_value"), F.coalesce(-F.col("top.minus"), zero).alias("top_count"))

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import row_mean, row_null_count
+from tessera.functions.columns import minus_one_to_null, row_mean, row_null_count
+from tessera.operators.feature_matrix import Layout, encode, learn
 from tessera.operators.metrics import roc_auc, roc_points
 from tessera.operators.ordering import average_rank, global_position
 from tessera.operators.profile import (column_modes, correlation_matrix, describe,
@@ -207,6 +208,28 @@ def ad_property_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         "instance_id", "term", F.col("term_index").cast("int"), "count")
 
 
+def matrix_layout() -> Layout:
+    """What a row of the impression matrix holds, in order."""
+    return Layout(
+        ("shop_review_positive_rate", "shop_score_service", "shop_score_delivery", "shop_score_description"),
+        ("user_gender_id", "user_age_level", "user_occupation_id", "user_star_level", "context_page_id"),
+        F.expr(r"regexp_extract_all(lower(item_category_list), '[\\p{L}\\p{N}_]{2,}', 0)"))
+
+
+def ad_feature_matrix(spark: SparkSession, base_dir: str, encoder_dir: str | None = None) -> DataFrame:
+    """Impressions as one sparse matrix: scaled shop scores, user and page levels, category counts.
+
+    Positions and statistics are stored below ``encoder_dir``, so that
+    ``feature_matrix.encode`` gives later impressions the same ones.
+    """
+    encoder_dir, layout = encoder_dir or work_path(spark, "ad_feature_matrix"), matrix_layout()
+    rows = raw_impressions(spark, base_dir).select(
+        "instance_id", "is_trade", "item_category_list", *[minus_one_to_null(c, "double").alias(c) for c in layout.numbers],
+        *[minus_one_to_null(c, "bigint").alias(c) for c in layout.levels])
+    learn(rows, layout, encoder_dir)
+    return encode(spark, rows, layout, encoder_dir, ["instance_id", "is_trade"])
+
+
 # --------------------------------------------------------------------------- splits
 
 def _split_input(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,9 +21,10 @@ from tessera.operators.coupon_features import (history_rows, merchant_features,
                                                with_row_features)
 from tessera.operators.metrics import grouped_auc
 from tessera.operators.point_in_time import receipt_history
+from tessera.operators.profile import text_profile
 from tessera.session import table_path, work_path
-from tessera.sources.coupons import (CANONICAL_LOG_COLUMNS, CANONICAL_OFFER_COLUMNS,
-                                     coupon_quarantine, keep_where, parse_coupon_rows,
+from tessera.sources.coupons import (CANONICAL_LOG_COLUMNS, CANONICAL_OFFER_COLUMNS, cleaned_text,
+                                     coupon_quarantine, keep_where, log_rules, parse_coupon_rows,
                                      read_raw_coupon_log,
                                      read_raw_offers, valid_coupon_log, valid_offers,
                                      with_stable_row_id)
@@ -89,6 +90,12 @@ def coupon_offer_ingest(spark: SparkSession, base_dir: str,
 
 # --------------------------------------------------------------------------- profiling
 
+def coupon_log_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per column of the raw log, before loading: missing, malformed and distinct
+    values and the most frequent one (of equally frequent ones the first)."""
+    return text_profile(cleaned_text(read_raw_coupon_log(spark, table_path(base_dir, "coupon_log"))), log_rules())
+
+
 def coupon_discount_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type, rate, spend threshold and saving of each distinct discount text."""
     specs = coupon_log(spark, base_dir).select("discount_spec").distinct()
@@ -278,11 +285,11 @@ __all__ = [name for name in dir() if name.startswith("coupon_")] + [
 # DuckDB SQL stating what several jobs return, over the raw tables registered
 # as views under their own names.  The tests run it beside the Spark jobs.
 
-def _token_sql(c: str) -> str:
+def _token_sql(c: str, number: bool = True) -> str:
     # Trim space, tab, line feed, carriage return, form feed and vertical tab.
     trimmed = f"trim({c}, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
-    return (f"(CASE WHEN lower({trimmed}) IN ('', 'null') THEN NULL "
-            rf"ELSE regexp_replace({trimmed}, '\.0$', '') END)")
+    value = rf"regexp_replace({trimmed}, '\.0$', '')" if number else trimmed
+    return f"(CASE WHEN lower({trimmed}) IN ('', 'null') THEN NULL ELSE {value} END)"
 
 
 def _valid_rows_sql(table: str, with_use_date: bool) -> str:
@@ -295,7 +302,7 @@ def _valid_rows_sql(table: str, with_use_date: bool) -> str:
     return f"""
 tok AS (
   SELECT user_id, merchant_id{', ingest_ts' if with_use_date else ''},
-         {_token_sql('coupon_id')} AS c_tok, {_token_sql('discount_rate')} AS d_tok,
+         {_token_sql('coupon_id')} AS c_tok, {_token_sql('discount_rate', False)} AS d_tok,
          {_token_sql('distance')} AS s_tok, {_token_sql('date_received')} AS r_tok{use_tok}
   FROM {table}),
 parsed AS (

@@ -260,7 +260,7 @@ def parcel_nonlinear_regression(spark: SparkSession, base_dir: str) -> DataFrame
 
     def fitted(estimator) -> DataFrame:
         return Pipeline(stages=[assembler(PREDICTORS), estimator]).fit(train).transform(test)
-    out.append(_errors("tree", fitted(DecisionTreeRegressor(maxDepth=10, minInstancesPerNode=5, seed=7))))
+    out.append(_errors("tree", fitted(DecisionTreeRegressor(maxDepth=6, minInstancesPerNode=20, seed=7))))
     trees = ExtraTrees(PREDICTORS, 100, 7, 10, "variance", tries=len(PREDICTORS), seed=7)
     out.append(_errors("extra_trees", trees.fit(train).transform(test)))
     lasso = Pipeline(stages=[assembler(PREDICTORS), LinearRegression(regParam=2.0, elasticNetParam=1.0, standardization=False, predictionCol="lasso")])

@@ -59,12 +59,27 @@ def _tokens(raw: DataFrame, has_use_date: bool) -> DataFrame:
     expressions refer to the cleaned value instead of repeating the cleaning."""
     fields = [f for f in _RAW_TEXT if has_use_date or f != "date"]
     trimmed = raw.select("*", *[strip_ws(f).alias(f"{_RAW_TEXT[f]}_trim") for f in fields])
-    return trimmed.select("*", *[
-        drop_point_zero(
-            F.when(F.lower(F.col(f"{_RAW_TEXT[f]}_trim")).isin("", "null"),
-                   F.lit(None).cast("string")).otherwise(F.col(f"{_RAW_TEXT[f]}_trim"))
-        ).alias(f"{_RAW_TEXT[f]}_tok")
-        for f in fields])
+    return trimmed.select("*", *[_present(F.col(f"{_RAW_TEXT[f]}_trim"), f).alias(f"{_RAW_TEXT[f]}_tok") for f in fields])
+
+
+def _present(trimmed: Column, field: str) -> Column:
+    """Null for text that means missing; numbers and days lose one trailing ``.0``, a discount stays as written."""
+    value = F.when(~F.lower(trimmed).isin("", "null"), trimmed)
+    return value if field == "discount_rate" else drop_point_zero(value)
+
+
+def log_rules() -> dict[str, Column]:
+    """What holds for the cleaned ``value`` of each raw column when it is well formed."""
+    value, anything = F.col("value"), F.lit(True)
+    day = parse_yyyymmdd(value).isNotNull()
+    return {"user_id": anything, "merchant_id": anything, "coupon_id": parse_whole(value).isNotNull(),
+            "discount_rate": discount_is_valid(value), "distance": parse_whole(value, 0, 10, "int").isNotNull(),
+            "date_received": day, "date": day}
+
+
+def cleaned_text(raw: DataFrame) -> DataFrame:
+    """The columns of ``log_rules`` as cleaned text, before any value is checked."""
+    return raw.select(*[_present(strip_ws(c), c).alias(c) if c in _RAW_TEXT else F.col(c).cast("string").alias(c) for c in log_rules()])
 
 
 def _field_checks(has_use_date: bool) -> tuple[dict[str, Column], list[Column]]:
