@@ -9,9 +9,10 @@ a union-find over the links gives the groups.
 
 No pairs of copies are listed: documents with equal sets count as one, and in a
 band's bucket all documents are first compared with the smallest one only.  What
-this leaves apart is then compared with everything else in the bucket.  So a link
-that the bands propose is lost only if its documents have a single band in common
-and more than ``CROWD`` documents share that band.
+this leaves apart is then compared with everything else in the bucket.  A bucket of
+more than ``CROWD`` documents would make that costly, for instance when many share a
+passage.  Its documents meet by their rarest shingles instead: two sets that are alike
+enough always share one of those, so no link is lost.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from .graph import components
 
 BANDS, ROWS = 32, 4
 SLOTS = BANDS * ROWS
-CROWD, SUB_BANDS = 64, BANDS // 2
+CROWD = 64
+COUNTERS = 1 << 18
 GOLDEN = 0x9E3779B97F4A7C15
 
 
@@ -120,21 +122,50 @@ def shingle_table(docs: DataFrame, k: int) -> DataFrame:
 
 
 def buckets(marked: DataFrame) -> DataFrame:
-    """(bucket, id) for every bucket of two documents or more.
+    """(bucket, id, crowded) for every band that two documents or more have in common."""
+    single = marked.select("id", F.explode("bands").alias("bucket"))
+    counts = single.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    return stored(single.join(counts, "bucket").select("bucket", "id", (F.col("n") > CROWD).alias("crowded")), "buckets")
+
+
+def slot_of(grams: np.ndarray) -> np.ndarray:
+    return (grams.view(np.uint64) >> np.uint64(46)).astype(np.int64)
+
+
+def shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How often shingles occur, in a fixed number of counters that several shingles share."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            total += np.bincount(slot_of(batch.column("grams").flatten().to_numpy()), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+
+    found = sets.select("grams").mapInArrow(run, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts
 
-    A bucket of more than ``CROWD`` documents, such as those with a common
-    passage, is split by pairs of bands: each of its documents enters
-    ``SUB_BANDS`` buckets that also ask for another equal band.  Half of the bands
-    are enough for any two bands to meet, since one of them follows the other
-    within that distance.
+
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """(bucket, id): so many of each set's rarest shingles that sets with ``percent`` in common share one.
+
+    The order, by counter and hash, is the same for all documents; that alone makes it
+    exact.  Counters only keep common shingles, which make crowds, at the end.
     """
-    single = marked.select("id", "bands", F.posexplode("bands").alias("band", "bucket"))
-    counts = single.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    full = stored(single.join(counts, "bucket").select(
-        "bucket", "id", F.when(F.col("n") > CROWD, F.struct("band", "bands")).alias("more")), "buckets")
-    other = F.expr(f"transform(sequence(1, {SUB_BANDS}), j -> xxhash64(bucket, more.bands[(more.band + j) % {BANDS}]))")
-    return full.where("more is null").select("bucket", "id").union(
-        full.where("more is not null").select(F.explode(other).alias("bucket"), "id"))
+    counts = sets.sparkSession.sparkContext.broadcast(shingle_counts(sets))  # COUNTERS numbers
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = [np.zeros(0, np.int64)]
+            for grams in batch.column("grams"):
+                own = grams.values.to_numpy()
+                order = np.lexsort((own, counts.value[slot_of(own)]))
+                first.append(own[order[:len(own) - -(-percent * len(own) // 100) + 1]])
+            ids = np.repeat(batch.column("doc_id").to_numpy(), [len(f) for f in first[1:]])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(first)), pa.array(ids)], ["bucket", "id"])
+
+    return sets.mapInArrow(run, "bucket bigint, id bigint")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -161,13 +192,16 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame
     classes = stored(ids.groupBy("high", "low", "n_shingles").agg(F.min("doc_id").alias("id")), "classes")
     marked = (ids.join(classes.select(F.col("id").alias("doc_id"), "high", "low"), ["doc_id", "high", "low"])
               .dropDuplicates(["doc_id", "high", "low"]).select(F.col("doc_id").alias("id"), "n_shingles", "bands"))
-    members = stored(buckets(marked).join(marked.select("id", F.col("n_shingles").alias("n")), "id"), "members")
+    shared = buckets(marked)
+    wanted = shared.groupBy(F.col("id").alias("doc_id")).agg(F.max("crowded").alias("crowded"))
+    sets = stored(shingle_table(docs.join(wanted.select("doc_id"), "doc_id", "left_semi"), k), "sets")
+    crowd = sets.join(wanted.where("crowded"), "doc_id", "left_semi")
+    meeting = shared.where("not crowded").select("bucket", "id").union(rarest_shingles(stored(crowd, "crowd"), percent))
+    members = stored(meeting.join(marked.select("id", F.col("n_shingles").alias("n")), "id"), "members")
     first = members.groupBy("bucket").agg(F.min("id").alias("a"), F.count("*").alias("size"), F.min_by("n", "id").alias("m"))
     close = F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)")
     pairs = stored(members.join(first.where("size > 1"), "bucket").where("id <> a").where(close)
                    .select("a", F.col("id").alias("b")).distinct(), "pairs")
-    wanted = stored(members.join(first.where("size > 1"), "bucket", "left_semi").select(F.col("id").alias("doc_id")).distinct(), "wanted")
-    sets = stored(shingle_table(docs.join(wanted, "doc_id", "left_semi"), k), "sets")
     links = stored(confirmed(pairs, sets, percent), "links")
     # In each bucket, the largest group is now joined; everything else is compared with all others.
     roots = components(links)

@@ -48,6 +48,10 @@ def test_near_duplicates_equal_all_pairs(spark):
                 own[rng.randrange(len(own))] = "changed"
             texts[100 * copy + group] = " ".join(own)
     texts |= {900: None, 901: "", 902: " \t\n", 903: "one", 904: "ONE", 905: texts[0].upper().replace("É", "é")}
+    assert_equal_to_all_pairs(spark, texts)
+
+
+def assert_equal_to_all_pairs(spark, texts: dict) -> None:
     sets, root = {i: shingle_set(t) for i, t in texts.items()}, {i: i for i in texts}
 
     def find(i):
@@ -55,7 +59,7 @@ def test_near_duplicates_equal_all_pairs(spark):
 
     for i in texts:
         for j in texts:
-            if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+            if i < j and sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
                 a, b = find(i), find(j)
                 root[max(a, b)] = min(a, b)
     got = near_duplicates.near_duplicates(documents(spark, texts)).collect()
@@ -63,20 +67,41 @@ def test_near_duplicates_equal_all_pairs(spark):
         i: (len(sets[i]), find(i), find(i) == i) for i in texts}
 
 
-def test_near_duplicates_of_an_empty_table(spark):
-    assert near_duplicates.near_duplicates(documents(spark, {1: "a"}).limit(0)).count() == 0
+def test_crowds_with_a_common_passage_equal_all_pairs(spark):
+    """Hundreds of documents share most of their words, a few of them nearly all."""
+    rng, texts = random.Random(7), {}
+    passage = words(rng, 60)
+    for i in range(500):
+        own = passage + words(rng, 25) if i < 400 or i % 10 else texts[i - 300].split()
+        if i >= 400 and i % 10 == 0:
+            own[rng.randrange(60, 80)] = "changed"
+        texts[i] = " ".join(own)
+    sizes = near_duplicates.buckets(near_duplicates.signed(documents(spark, texts), 5).withColumnRenamed("doc_id", "id"))
+    assert sizes.where("crowded").count() > 0
+    assert_equal_to_all_pairs(spark, texts)
+
+
+def test_alike_sets_share_a_rare_shingle(spark):
+    rng = np.random.default_rng(3)
+    common = rng.integers(-2 ** 62, 2 ** 62, 40)
+    rows = []
+    for i in range(0, 200, 2):
+        own = rng.integers(-2 ** 62, 2 ** 62, rng.integers(1, 60))
+        both = np.concatenate([common[:rng.integers(0, 40)], own])
+        changed = both.copy()
+        changed[:len(both) // 8] = rng.integers(-2 ** 62, 2 ** 62, len(both) // 8)
+        rows += [(i, sorted(both.tolist())), (i + 1, sorted(changed.tolist()))]
+    found = near_duplicates.rarest_shingles(spark.createDataFrame(rows, "doc_id bigint, grams array<bigint>").repartition(3), 75)
+    keys = {}
+    for row in found.collect():
+        keys.setdefault(row.id, set()).add(row.bucket)
+    assert len(rows) == len(keys)
+    for (i, a), (j, b) in zip(rows[::2], rows[1::2]):
+        assert keys[i] & keys[j] or 4 * len(set(a) & set(b)) < 3 * len(set(a) | set(b))
 
 
-def test_crowded_buckets_are_split_by_any_second_band(spark):
-    rows = [(i, [1000 * i + j for j in range(32)]) for i in range(202)]
-    for i, bands in rows:
-        if i < 102:
-            bands[0] = -1
-        if i < 2 or i >= 102:
-            bands[12] = -2
-    found = near_duplicates.buckets(spark.createDataFrame(rows, "id bigint, bands array<bigint>"))
-    together = found.where("id < 2").groupBy("bucket").count().where("count = 2")
-    assert together.count() == 1
+def test_near_duplicates_of_an_empty_table(spark):
+    assert near_duplicates.near_duplicates(documents(spark, {1: "a"}).limit(0)).count() == 0
 
 
 def test_signatures_estimate_likeness():
