@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.session import work_path
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -27,8 +28,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def limit_batches(spark: SparkSession, rows: int = 1000) -> None:
-    """Let Arrow batches hold at most ``rows`` rows, so that long texts fit in a worker."""
+def limit_batches(spark: SparkSession, rows: int = 1000, size: int = 4 << 20) -> None:
+    """Let Arrow batches hold at most ``rows`` rows and about ``size`` bytes, so that long texts fit in a worker."""
+    spark.conf.set(BATCH_BYTES, str(size))
     if not 0 < int(spark.conf.get(BATCH_ROWS)) <= rows:
         spark.conf.set(BATCH_ROWS, str(rows))
 

@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from .common import limit_batches, text_blocks
 from .labelled import labelled_sample
@@ -122,12 +123,12 @@ def score_toxicity(docs: DataFrame, model: NGramModel, score: str = "toxicity")
     spark = docs.sparkSession
     limit_batches(spark)
     shared = spark.sparkContext.broadcast(model)  # a fixed number of slots
-    kept = docs.drop(score)
-    schema = kept.withColumn(score, kept["text"].cast("double")).schema
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_blocks(batches):
-            scores = pa.array(score_texts(shared.value, texts.to_pylist()), pa.float64())
-            yield pa.RecordBatch.from_arrays([*rows.columns, scores], [*rows.schema.names, score])
+    @F.arrow_udf("double")
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            found = [score_texts(shared.value, texts.to_pylist())
+                     for _, texts in text_blocks(iter([pa.RecordBatch.from_arrays([batch], ["text"])]))]
+            yield pa.array(np.concatenate([np.zeros(0), *found]))
 
-    return kept.mapInArrow(run, schema)
+    return docs.drop(score).withColumn(score, scores("text"))  # only the text goes to Python
