@@ -148,7 +148,10 @@ def shingle_counts(sets: DataFrame) -> np.ndarray:
 
 
 def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """(bucket, id): so many of each set's rarest shingles that sets with ``percent`` in common share one.
+    """(bucket, id, rest): so many of each set's rarest shingles that sets with ``percent`` in common share one.
+
+    ``rest`` counts the shingles of the set from this one on.  From their first common
+    shingle on, two sets can't have more in common than either has left.
 
     The order, by counter and hash, is the same for all documents; that alone makes it
     exact.  Counters only keep common shingles, which make crowds, at the end.
@@ -157,15 +160,17 @@ def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first = [np.zeros(0, np.int64)]
+            first, rest = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for grams in batch.column("grams"):
                 own = grams.values.to_numpy()
                 order = np.lexsort((own, counts.value[slot_of(own)]))
                 first.append(own[order[:len(own) - -(-percent * len(own) // 100) + 1]])
+                rest.append(len(own) - np.arange(len(first[-1])))
             ids = np.repeat(batch.column("doc_id").to_numpy(), [len(f) for f in first[1:]])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(first)), pa.array(ids)], ["bucket", "id"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(first)), pa.array(ids), pa.array(np.concatenate(rest))],
+                                             ["bucket", "id", "rest"])
 
-    return sets.mapInArrow(run, "bucket bigint, id bigint")
+    return sets.mapInArrow(run, "bucket bigint, id bigint, rest bigint")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -177,6 +182,23 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(F.expr(f"100 * n >= {percent} * (both - n)")).select("a", "b"))
 
 
+def not_joined(members: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents that share a bucket, have different roots so far and may be alike enough.
+
+    Pairs within the bucket's largest group are left out, so copies give none.  A
+    pair of sets of n and m shingles needs percent / (100 + percent) * (n + m) in common.
+    """
+    enough = F.expr(f"{100 + percent} * least(rest, rest_of_a) >= {percent} * (n + m)")
+    placed = stored(members.join(roots, members["id"] == roots["node"], "left").select(
+        "bucket", "id", "n", "rest", F.coalesce("root", "id").alias("root")), "placed")
+    groups = placed.groupBy("bucket", "root").agg(F.count("*").alias("size"))
+    largest = groups.groupBy("bucket").agg(F.max_by("root", F.col("size") * 1.0).alias("main"), F.count("*").alias("parts"))
+    apart = placed.join(largest.where("parts > 1"), "bucket").where("root <> main").select(
+        "bucket", F.col("id").alias("a"), F.col("n").alias("m"), F.col("rest").alias("rest_of_a"), F.col("root").alias("other"), "main")
+    return (placed.join(apart, "bucket").where("root <> other and (root = main or id > a)").where(enough)
+            .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame:
     """doc_id, n_shingles, component_id (smallest doc_id of its group) and kept (is that document).
 
@@ -195,24 +217,17 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame
     shared = buckets(marked)
     wanted = shared.groupBy(F.col("id").alias("doc_id")).agg(F.max("crowded").alias("crowded"))
     sets = stored(shingle_table(docs.join(wanted.select("doc_id"), "doc_id", "left_semi"), k), "sets")
-    crowd = sets.join(wanted.where("crowded"), "doc_id", "left_semi")
-    meeting = shared.where("not crowded").select("bucket", "id").union(rarest_shingles(stored(crowd, "crowd"), percent))
-    members = stored(meeting.join(marked.select("id", F.col("n_shingles").alias("n")), "id"), "members")
-    first = members.groupBy("bucket").agg(F.min("id").alias("a"), F.count("*").alias("size"), F.min_by("n", "id").alias("m"))
+    crowd = stored(sets.join(wanted.where("crowded"), "doc_id", "left_semi"), "crowd")
     close = F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)")
-    pairs = stored(members.join(first.where("size > 1"), "bucket").where("id <> a").where(close)
+    sizes = marked.select("id", F.col("n_shingles").alias("n"))
+    first = shared.join(sizes, "id").groupBy("bucket").agg(F.min("id").alias("a"), F.min_by("n", "id").alias("m"))
+    pairs = stored(shared.join(first, "bucket").where("id <> a").join(sizes, "id").where(close)
                    .select("a", F.col("id").alias("b")).distinct(), "pairs")
     links = stored(confirmed(pairs, sets, percent), "links")
     # In each bucket, the largest group is now joined; everything else is compared with all others.
-    roots = components(links)
-    placed = stored(members.join(roots, members["id"] == roots["node"], "left").select(
-        "bucket", "id", "n", F.coalesce("root", "id").alias("root")), "placed")
-    groups = placed.groupBy("bucket", "root").agg(F.count("*").alias("size"))
-    largest = groups.groupBy("bucket").agg(F.max_by("root", F.col("size") * 1.0).alias("main"), F.count("*").alias("parts"))
-    apart = placed.join(largest.where("parts > 1"), "bucket").where("root <> main").select(
-        "bucket", F.col("id").alias("a"), F.col("n").alias("m"), F.col("root").alias("other"), "main")
-    left = (placed.join(apart, "bucket").where("root <> other and (root = main or id > a)").where(close)
-            .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
+    meeting = shared.where("not crowded").join(sizes, "id").select("bucket", "id", "n", F.col("n").alias("rest")).union(
+        rarest_shingles(crowd, percent).join(sizes, "id").select("bucket", "id", "n", "rest"))
+    left = not_joined(meeting, components(links), percent)
     left = left.join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     more = stored(confirmed(left, sets, percent), "links")
     same = ids.join(classes, ["high", "low", "n_shingles"]).select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
