@@ -7,7 +7,7 @@ an Arrow column, so no Python string is made for a word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,11 +21,37 @@ BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_written: list[str] = []  # folders that ``stored`` made and that still exist
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared folder and continue from the written copy."""
-    path = work_path(df.sparkSession, "llm", name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` below the shared folder and continue from the written copy.
+
+    Its shuffle files go as soon as the copy is complete, since nothing reads them any more.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, "llm", name)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    _written.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def stored_alone(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store what ``make`` returns, then delete the tables that ``stored`` wrote on the way to it."""
+    begin = len(_written)
+    result = stored(make(), name)
+    spark = result.sparkSession
+    for path in _written[begin:-1]:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    del _written[begin:-1]
+    return result
 
 
 def limit_batches(spark: SparkSession, rows: int = 1000, size: int = 4 << 20) -> None:
@@ -36,7 +62,7 @@ def limit_batches(spark: SparkSession, rows: int = 1000, size: int = 4 << 20) ->
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
-                size: int = 2 << 20) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+                size: int = 1 << 19) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Cut batches into runs of rows with about ``size`` bytes of text (at least one row).
 
     Gives each run with its texts, in which null has become the empty text.
@@ -51,6 +77,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
             yield batch.slice(at, to - at), texts.slice(at, to - at)
             at = to
+    pa.default_memory_pool().release_unused()  # the worker lives on for other stages
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
