@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import stored
+from tessera.llm.common import stored, stored_alone
 from tessera.llm.decontamination import find_leaks
 from tessera.llm.jobs import packed, read
 from tessera.llm.near_duplicates import near_duplicates
@@ -30,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near copies the document with the smallest doc_id stays."""
-    copies = stored(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "copies")
+    copies = stored_alone(lambda: near_duplicates(docs).where("not kept").select("doc_id").distinct(), "copies")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
@@ -41,7 +41,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold a passage of the benchmark go."""
-    leaks = stored(find_leaks(docs, read(spark, tables_dir, "benchmark")).select("doc_id").distinct(), "leaking")
+    leaks = stored_alone(lambda: find_leaks(docs, read(spark, tables_dir, "benchmark")).select("doc_id").distinct(), "leaking")
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
