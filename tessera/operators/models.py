@@ -11,6 +11,7 @@ import json
 import time
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -62,9 +63,12 @@ def save_with_meta(spark: SparkSession, model: PipelineModel, path: str,
 
 
 def load_meta(spark: SparkSession, path: str) -> dict | None:
+    """Feature list and parameters of a saved model; None if nothing is saved there."""
     try:
         rows = spark.read.text(_meta_path(path)).collect()
-    except Exception:  # no saved model yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return json.loads(rows[0]["value"]) if rows else None
 
