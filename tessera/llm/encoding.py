@@ -19,7 +19,7 @@ class TokenEncoder:
     tokenizers encode whole texts.  The memory starts anew at ``max_words``.
     """
 
-    def __init__(self, path: str, max_words: int = 900_000):
+    def __init__(self, path: str, max_words: int = 690_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.max_words = max_words
@@ -31,8 +31,9 @@ class TokenEncoder:
 
     def learn(self, words: list[str], together: int = 400) -> None:
         """Encode words, many in one text, and tell them apart by where their tokens begin."""
-        groups = [words[i:i + together] for i in range(0, len(words), together)]
-        for group, found in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
+        for i in range(0, len(words), together):
+            group = words[i:i + together]
+            found = self.tokenizer.encode(" ".join(group), add_special_tokens=False)  # one at a time: its result is large
             ids = np.array(found.ids, self.kind).tobytes()
             size = self.kind().itemsize
             ends = np.cumsum([len(w) + 1 for w in group])
