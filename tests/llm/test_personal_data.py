@@ -9,6 +9,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from tessera.llm.jobs import document_personal_data
 from tessera.llm.personal_data import as_text, find_personal_data
 
 FORMS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -57,3 +58,10 @@ def test_words_before_known_numbers_reveal_unknown_ones(spark):
 def test_copies_of_one_number_are_no_evidence(spark):
     rows = [(i, "call me on +1 555 0100 200") for i in range(50)] + [(50, "call me on 555-0199 44")]
     assert not any(r.revealed for r in searched(spark.createDataFrame(rows, "doc_id bigint, text string")))
+
+
+def test_counts_follow_the_kinds_of_the_spans(spark, tmp_path):
+    rows = [(1, "4111111111111111"), (2, "a@b.cc d@e.ff 1.2.3.4 +1 555 0100 200"), (3, None)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = document_personal_data(spark, str(tmp_path)).orderBy("doc_id").select("n_email", "n_ip", "n_card", "n_phone").collect()
+    assert [tuple(r) for r in got] == [(0, 0, 1, 0), (2, 1, 0, 1), (0, 0, 0, 0)]
