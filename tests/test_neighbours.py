@@ -100,3 +100,17 @@ def test_ad_knn_scores_match_brute_force(spark, request, which):
 
 def test_ad_knn_scores_match_sql(spark, small_dir):
     assert_same(ad_knn_scores(spark, small_dir), small_dir, KNN_SCORES_SQL)
+
+
+@pytest.mark.parametrize("region_rows", [64, 32_768])
+def test_many_features_over_several_regions(spark, region_rows):
+    """All features take part in the search, and ties and copies across regions count once each."""
+    rng = np.random.default_rng(3)
+    names = [f"f{i}" for i in range(14)]
+    train = pd.DataFrame(rng.integers(0, 3, (600, 14)).astype(float), columns=names)
+    train = pd.concat([train, train.head(150)], ignore_index=True)
+    train = train.assign(id=rng.integers(0, 90, len(train)), ord=np.arange(len(train)), y=rng.integers(0, 2, len(train)))
+    query = pd.DataFrame(rng.integers(0, 4, (80, 14)).astype(float), columns=names).assign(qid=np.arange(80))
+    got = nearest_label_mean(spark.createDataFrame(train), spark.createDataFrame(query), names, "y", ["id", "ord"], 5,
+                             region_rows=region_rows).toPandas().sort_values("qid")
+    assert np.allclose(got["share"].to_numpy(), brute_force(train, query, names, 5, ["id", "ord"]), atol=1e-12)
