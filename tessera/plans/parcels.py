@@ -237,11 +237,10 @@ def parcel_volume_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     }
     out = [_errors(name, Pipeline(stages=[assembler(PREDICTORS), est]).fit(train).transform(test))
            for name, est in models.items()]
-    # Distances on standardised predictors; the grid spans three that tell zones and seasons apart.
+    # Distances on standardised predictors.
     scales = {c: stats[c] for c in PREDICTORS if stats[c]}
     near = nearest_label_mean(train, test, list(scales), "label", ["zonecode", "target_day"], 15,
-                              grid_dims=[c for c in ("weekday", "day_of_year", "zone_mean") if c in scales],
-                              cell=0.25, scales=scales, out_col="prediction")
+                              scales=scales, out_col="prediction")
     return _model_table(spark, [*out, _errors("nearest_neighbours", near)])
 
 
