@@ -22,6 +22,27 @@ from tessera.sources.coupons import (CANONICAL_LOG_COLUMNS, RAW_LOG_SCHEMA, coup
                                      valid_coupon_log)
 
 
+STATE_PARTITIONS = 8
+
+
+def _run_counts(counts: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
+    """Write the rows that each batch changed, until all that has landed is counted.
+
+    Every batch stores the state of every partition, and the state is a row per
+    period, so few partitions do.  A restart keeps the number it began with.
+    """
+    conf, name = counts.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(name)
+    conf.set(name, str(min(int(before), STATE_PARTITIONS)))
+    try:  # a query keeps the settings it was started with
+        query = (counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out_dir))
+                       .option("checkpointLocation", checkpoint_dir)
+                       .trigger(availableNow=True).start())
+    finally:
+        conf.set(name, before)
+    query.awaitTermination()
+
+
 def _batch_writer(path: str, partition_by_batch: str = "batch_id"):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/{partition_by_batch}={batch_id}")
@@ -64,10 +85,7 @@ def run_daily_redemption_stream(spark: SparkSession, landing_dir: str, out_dir:
     counts = (valid_coupon_log(raw).where(F.col("date_received").isNotNull())
               .groupBy("date_received")
               .agg(F.count(F.lit(1)).alias("received"), F.count("date_used").alias("used")))
-    query = (counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out_dir))
-                   .option("checkpointLocation", checkpoint_dir)
-                   .trigger(availableNow=True).start())
-    query.awaitTermination()
+    _run_counts(counts, out_dir, checkpoint_dir)
 
 
 def latest_versions(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
@@ -93,10 +111,7 @@ def run_hourly_conversion_stream(spark: SparkSession, landing_dir: str, out_dir:
                           .start.alias("hour_start"))
                  .agg(F.count(F.lit(1)).alias("impressions"),
                       F.sum("is_trade").cast("bigint").alias("purchases")))
-    query = (hourly.writeStream.outputMode("update").foreachBatch(_batch_writer(out_dir))
-                   .option("checkpointLocation", checkpoint_dir)
-                   .trigger(availableNow=True).start())
-    query.awaitTermination()
+    _run_counts(hourly, out_dir, checkpoint_dir)
 
 
 def read_hourly_conversion(spark: SparkSession, out_dir: str) -> DataFrame:
