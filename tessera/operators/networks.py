@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.extra_trees import matrix
 from tessera.session import work_path
-from tessera.sources.files import ROWS_PER_PARTITION, materialize
+from tessera.sources.files import balanced
 
 CHUNK = 2048
 
@@ -86,8 +86,8 @@ class NetworkRegressor:
     def fit(self, rows: DataFrame) -> NetworkModel:
         """Standardise features and label by these rows and fit the weights; missing values count as 0."""
         names = [*self.features, self.label]
-        data = materialize(rows.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in names]),
-                           work_path(rows.sparkSession, "network_rows"), ROWS_PER_PARTITION)
+        data = balanced(rows.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in names]),
+                           work_path(rows.sparkSession, "network_rows"))
         stats = data.agg(F.count("*"), *[F.avg(c) for c in names], *[F.stddev_pop(c) for c in names]).first()
         if not stats[0]:
             raise ValueError("no rows to learn from")
