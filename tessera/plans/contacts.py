@@ -21,6 +21,7 @@ UNKNOWN_PROVINCE = "未知"  # "unknown", the label shown for an empty province
 SEX_LABELS = [(0, "unknown"), (1, "male"), (2, "female")]
 NEGATIVE_BELOW = 0.33
 POSITIVE_ABOVE = 0.66
+TEXTS_PER_TASK = 20_000
 
 
 def contacts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,17 +66,21 @@ def tfidf_top_terms(texts: DataFrame, key: str, k: int = 5) -> DataFrame:
     Term frequencies are counted within each text; document frequencies by one
     aggregate over distinct (text, term) pairs; the ranking window is
     partitioned by text, whose size is its own term count.
+
+    Tasks get about ``TEXTS_PER_TASK`` texts each.  Left to itself, Spark sizes them by
+    bytes moved, and equal terms compress so well that one task could get nearly all.
     """
-    tf = (texts.select(key, F.explode("terms").alias("term"))
+    n_texts = texts.count()
+    tasks = max(1, -(-n_texts // TEXTS_PER_TASK))
+    tf = (texts.select(key, "terms").repartition(tasks, key)
+               .select(key, F.explode("terms").alias("term"))
                .groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf")))
-    n_texts = texts.agg(F.count(F.lit(1)).alias("__n"))
-    df_ = tf.groupBy("term").agg(F.count(F.lit(1)).alias("__df"))
-    idf = df_.crossJoin(F.broadcast(n_texts)).select(
-        "term", F.log(F.col("__n") / F.col("__df")).alias("__idf"))
+    idf = tf.groupBy("term").agg(F.count(F.lit(1)).alias("__df")).select(
+        "term", F.log(F.lit(n_texts) / F.col("__df")).alias("__idf"))
     weighted = tf.join(idf, "term").select(key, "term",
                                            (F.col("tf") * F.col("__idf")).alias("weight"))
     w = Window.partitionBy(key).orderBy(F.desc("weight"), "term")
-    ranked = weighted.withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = weighted.repartition(tasks, key).withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k).select(key, "rank", "term", "weight")
 
 
